@@ -75,15 +75,16 @@ def bar_messages(responses: DataFrame, processed_at: dt.datetime, n: int = HISTO
 
 
 def publish(messages: DataFrame, sink: str | None = None,
-            kafka_options: dict[str, str] | None = None) -> None:
-    """Write ``(topic, key, value)`` rows to Kafka, or append them to Parquet at ``sink``.
+            kafka_options: dict[str, str] | None = None, mode: str = "append") -> None:
+    """Write ``(topic, key, value)`` rows to Kafka, or to Parquet at ``sink``.
 
     Kafka writes are at-least-once (the producer may retry); the topic is taken
-    from each row.
+    from each row. Parquet output is partitioned by topic and written with
+    ``mode`` (``overwrite`` makes a retried write idempotent).
     """
     rows = messages.select("topic", F.col("key").cast("binary").alias("key"),
                            F.col("value").cast("binary").alias("value"))
     if kafka_options:
         rows.write.format("kafka").options(**kafka_options).save()
     else:
-        rows.write.mode("append").partitionBy("topic").parquet(sink)
+        rows.write.mode(mode).partitionBy("topic").parquet(sink)
