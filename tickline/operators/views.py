@@ -142,8 +142,9 @@ def bar_quote_reconcile(quotes: DataFrame) -> DataFrame:
                 F.min(F.when(live & close_ok, F.col("close"))).alias("live_low"),
                 F.max(F.when(live & close_ok, F.col("close"))).alias("live_high")))
     inside = (F.col("bar_close") >= F.col("live_low")) & (F.col("bar_close") <= F.col("live_high"))
+    # A bar without a symbol or date matches no live quote, as in an equi-join.
     return (agg.where((F.col("daily_rows") > 0) & (F.col("live_points") > 0)
-                      & F.col("date").isNotNull())
+                      & F.col("symbol").isNotNull() & F.col("date").isNotNull())
             .select("symbol", "date", "bar_close", "live_points", "live_low", "live_high",
                     inside.alias("inside")))
 
