@@ -271,3 +271,67 @@ def stream_price_alerts(base):
         if fired:
             out.append((r[1], r[2], r[5], fired[0], r[11], fired[1], iso_time(r[13])))
     return out
+
+
+# Publishing -----------------------------------------------------------------
+
+def iso_text(t: dt.datetime) -> str:
+    return t.isoformat()
+
+
+def live_quote_publish(base):
+    """(poll_id, topic, key, parsed value) for every message the polls publish."""
+    rs = rules(base)
+    out = []
+    for r in provider_failover(base):
+        poll_id, symbol, polled_at, o, h, l, c, v, source = r
+        key = symbol if symbol != "" else None
+        epoch = int((polled_at - dt.datetime(1970, 1, 1)).total_seconds() // 1)
+        out.append((poll_id, "stock-data", key, {
+            "symbol": symbol, "timestamp": epoch, "open": o, "high": h, "low": l, "close": c,
+            "volume": v, "processed_at": iso_text(polled_at), "source": source}))
+        if symbol in rs:
+            fired = alert_kind(c, *rs[symbol])
+            if fired:
+                out.append((poll_id, "stock-alerts", key, {
+                    "symbol": symbol, "alert_type": fired[0], "current_price": c,
+                    "threshold": fired[1], "timestamp": iso_text(polled_at)}))
+    return out
+
+
+def landed_quotes(base):
+    """The raw quote rows that landing writes, without the landing clock."""
+    out = []
+    for r in envelope_decode(base):
+        if r[0] != "stock-data":
+            continue
+        day = dt.datetime.fromtimestamp(r[4] / 1000, dt.timezone.utc).date()
+        vol = r[12]
+        volume = int(vol) if vol is not None and vol == vol and vol == int(vol) else None
+        out.append((r[5], r[6], r[7], r[8], r[9], r[10], r[11], volume, r[13], r[14],
+                    r[0], r[1], r[2], r[4], "stock-data", day.year, day.month, day.day))
+    return out
+
+
+def broker_lags(base):
+    """Exact lags in milliseconds per (topic, broker day)."""
+    groups = {}
+    for r in envelope_decode(base):
+        when = iso_time(r[13] if r[0] == "stock-data" else r[6])
+        if when is None:
+            continue
+        event_ms = (when - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
+        day = dt.datetime.fromtimestamp(r[4] / 1000, dt.timezone.utc).date()
+        groups.setdefault((r[0], day), []).append(r[4] - event_ms)
+    return groups
+
+
+def distinct_symbols_per_day(base):
+    seen = {}
+    for r in rows(base, "raw_quotes"):
+        day = dt.date(r["year"], r["month"], r["day"])
+        g = seen.setdefault(day, (set(), set()))
+        g[0].add((r["kafka_topic"], r["kafka_partition"], r["kafka_offset"]))
+        if r["symbol"] is not None:
+            g[1].add(r["symbol"])
+    return {d: (len(k), len(s)) for d, (k, s) in seen.items()}
