@@ -94,24 +94,42 @@ def type_alerts(rows: DataFrame, loaded_at: Column | None = None) -> DataFrame:
         "year", "month", "day")
 
 
-def quote_rows(raw_quotes: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """The typed quote table's rows: one per broker record, rejects excluded."""
-    return type_quotes(flag_quotes(raw_quotes).where(F.col("reject_reason").isNull()), loaded_at)
+def quote_rows(raw_quotes: DataFrame, loaded_at: Column | None = None,
+               columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
+    """The typed quote table's rows: one per broker record, rejects excluded.
+
+    ``columns`` keeps only those typed columns (plus the broker key) before
+    copies are removed, so the scan and the deduplication shuffle carry only
+    what a caller needs. ``dedupe=False`` skips removing copies, for callers
+    whose result copies cannot change (a latest row, an existence test).
+    """
+    typed = type_quotes(raw_quotes.where(quote_reject_reason().isNull()), loaded_at)
+    if columns:
+        typed = typed.select(*dict.fromkeys(schemas.RAW_KEY + list(columns)))
+    return distinct_records(typed) if dedupe else typed
 
 
-def alert_rows(raw_alerts: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+def alert_rows(raw_alerts: DataFrame, loaded_at: Column | None = None,
+               columns: list[str] | None = None) -> DataFrame:
     """The typed alert table's rows: one per broker record, rejects excluded."""
-    return type_alerts(flag_alerts(raw_alerts).where(F.col("reject_reason").isNull()), loaded_at)
+    typed = type_alerts(raw_alerts.where(alert_reject_reason().isNull()), loaded_at)
+    if columns:
+        typed = typed.select(*dict.fromkeys(schemas.RAW_KEY + list(columns)))
+    return distinct_records(typed)
 
 
 def load_reject_report(raw_quotes: DataFrame, raw_alerts: DataFrame) -> DataFrame:
-    """Every raw record a load refuses, with the first reason that applies."""
-    def report(flagged: DataFrame, table: str) -> DataFrame:
-        return (flagged.where(F.col("reject_reason").isNotNull())
-                .select(F.lit(table).alias("table_name"), "kafka_topic", "kafka_partition",
-                        "kafka_offset", F.col("reject_reason").alias("reason")))
-    return report(flag_quotes(raw_quotes), QUOTE_TABLE).unionByName(
-        report(flag_alerts(raw_alerts), ALERT_TABLE))
+    """Every raw record a load refuses, with the first reason that applies.
+
+    Copies of a record get the same reason, so copies are removed after the
+    rows are cut to (table, key, reason).
+    """
+    def report(raw: DataFrame, reason: Column, table: str) -> DataFrame:
+        return distinct_records(
+            raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(F.lit(table).alias("table_name"), *schemas.RAW_KEY, "reason"))
+    return report(raw_quotes, quote_reject_reason(), QUOTE_TABLE).unionByName(
+        report(raw_alerts, alert_reject_reason(), ALERT_TABLE))
 
 
 # ----------------------------------------------------------------------------
@@ -197,6 +215,7 @@ def backfill_range(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataF
     if start > end:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    reason_of = {QUOTE_TABLE: quote_reject_reason(), ALERT_TABLE: alert_reject_reason()}
     per_table = {}
     for table, raw, flag, typer in ((QUOTE_TABLE, raw_quotes, flag_quotes, type_quotes),
                                     (ALERT_TABLE, raw_alerts, flag_alerts, type_alerts)):
@@ -207,7 +226,9 @@ def backfill_range(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataF
             failed = False
         except Exception:
             failed = True
-        counts = (flagged.groupBy(F.make_date("year", "month", "day").alias("day"))
+        keyed = distinct_records(raw.where(range_filter(start, end)).select(
+            *schemas.RAW_KEY, *PARTITION_COLUMNS, reason_of[table].alias("reject_reason")))
+        counts = (keyed.groupBy(F.make_date("year", "month", "day").alias("day"))
                   .agg(F.count(F.lit(1)).alias("records"),
                        F.count_if(F.col("reject_reason").isNull()).alias("loadable")))
         per_table[table] = (counts, failed)

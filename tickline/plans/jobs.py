@@ -59,12 +59,20 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_table(spark, base, "series_responses")
 
 
-def _quote_rows(spark: SparkSession, base: str) -> DataFrame:
-    return curated.quote_rows(_raw_quotes(spark, base))
+def _quote_rows(spark: SparkSession, base: str, columns: list[str] | None = None,
+                dedupe: bool = True) -> DataFrame:
+    return curated.quote_rows(_raw_quotes(spark, base), columns=columns, dedupe=dedupe)
 
 
-def _alert_rows(spark: SparkSession, base: str) -> DataFrame:
-    return curated.alert_rows(_raw_alerts(spark, base))
+def _alert_rows(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    return curated.alert_rows(_raw_alerts(spark, base), columns=columns)
+
+
+# Typed columns each view reads.
+LATEST_INPUT = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "data_type"]
+SUMMARY_INPUT = ["symbol", "timestamp", "open", "high", "low", "close", "volume", "data_type"]
+RECONCILE_INPUT = ["symbol", "timestamp", "close", "source", "data_type"]
+ALERT_VIEW_INPUT = ["symbol", "alert_type", "current_price", "threshold", "timestamp"]
 
 
 # Broker ---------------------------------------------------------------------
@@ -169,7 +177,7 @@ def price_alerts(spark: SparkSession, base: str) -> DataFrame:
 def rule_breach_status(spark: SparkSession, base: str) -> DataFrame:
     """Each rule with its symbol's latest loaded price and breach status."""
     rules = _rules(spark, base)
-    ruled_quotes = _quote_rows(spark, base).join(
+    ruled_quotes = _quote_rows(spark, base, LATEST_INPUT, dedupe=False).join(
         alerts.rules_side(rules).select("symbol"), "symbol", "left_semi")
     return alerts.rule_breach_status(rules, views.latest_prices(ruled_quotes))
 
@@ -226,39 +234,41 @@ def curated_quote_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, base: str) -> DataFrame:
     """Newest loaded quote per symbol."""
-    return views.latest_prices(_quote_rows(spark, base))
+    return views.latest_prices(_quote_rows(spark, base, LATEST_INPUT, dedupe=False))
 
 
 def daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """Daily open/high/low/close, volume, count and change per symbol."""
-    return views.daily_summary(_quote_rows(spark, base))
+    return views.daily_summary(_quote_rows(spark, base, SUMMARY_INPUT))
 
 
 def recent_alerts(spark: SparkSession, base: str, as_of: dt.datetime = ALERTS_AS_OF,
                   days: int = ALERT_DAYS) -> DataFrame:
     """Loaded alerts of the last days before ``as_of``."""
-    return views.recent_alerts(_alert_rows(spark, base), as_of, days)
+    return views.recent_alerts(_alert_rows(spark, base, ALERT_VIEW_INPUT), as_of, days)
 
 
 def quote_pct_change(spark: SparkSession, base: str) -> DataFrame:
     """Rounded change of close against open for every loaded quote."""
-    return views.quote_pct_change(_quote_rows(spark, base))
+    return views.quote_pct_change(_quote_rows(spark, base, ["open", "close"]))
 
 
 def top_daily_movers(spark: SparkSession, base: str, k: int = TOP_MOVERS) -> DataFrame:
     """Top daily gainers per trade date."""
-    return views.top_daily_movers(views.daily_summary(_quote_rows(spark, base), ordered=False), k)
+    summary = views.daily_summary(_quote_rows(spark, base, SUMMARY_INPUT), ordered=False)
+    return views.top_daily_movers(summary, k)
 
 
 def quote_gap_report(spark: SparkSession, base: str, start: dt.date = GAP_START,
                      end: dt.date = GAP_END) -> DataFrame:
     """Days on which a ruled symbol has no loaded quote."""
-    return views.quote_gap_report(_quote_rows(spark, base), _rules(spark, base), start, end)
+    quotes = _quote_rows(spark, base, ["symbol", "timestamp", "data_type"], dedupe=False)
+    return views.quote_gap_report(quotes, _rules(spark, base), start, end)
 
 
 def bar_quote_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Daily bar closes against the day's live close range."""
-    return views.bar_quote_reconcile(_quote_rows(spark, base))
+    return views.bar_quote_reconcile(_quote_rows(spark, base, RECONCILE_INPUT))
 
 
 # Provider responses ---------------------------------------------------------

@@ -56,8 +56,9 @@ def topic_replay(records: DataFrame) -> DataFrame:
     """Every quote and alert record once, in the broker's own layout.
 
     A record exported twice (same topic, partition and offset) appears once;
-    the same value at two offsets stays two records.
+    the same value at two offsets stays two records. The copies are identical
+    rows, so a row-level ``distinct`` (hash aggregation, no sort) removes them.
     """
     return (records.where(F.col("topic").isin(*schemas.DATA_TOPICS))
-            .dropDuplicates(schemas.BROKER_KEY)
+            .distinct()
             .select("topic", "partition", "offset", "timestamp", "timestampType", "key", "value"))

@@ -48,8 +48,13 @@ def range_filter(start: dt.date, end: dt.date):
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per broker position: copies of a record written twice are dropped.
 
-    Copies share every column, so which one survives does not matter. The key is
-    unique per record, so this shuffle spreads evenly even when one symbol holds
-    a large share of the rows.
+    Copies of a record are identical in every column, so on a batch a row-level
+    ``distinct`` removes them with a hash aggregation that pre-combines on each
+    executor (``dropDuplicates`` on the key would plan a sort-based aggregate).
+    The shuffle is hashed over whole rows, which spreads evenly even when one
+    symbol holds a large share of them. A stream keeps only the key in its
+    deduplication state.
     """
-    return df.dropDuplicates(key or schemas.RAW_KEY)
+    if df.isStreaming:
+        return df.dropDuplicates(key or schemas.RAW_KEY)
+    return df.distinct()
