@@ -2,7 +2,7 @@
 
 Each poll row holds both providers' answers: the full-quote provider
 (``primary_*``) and the bare-price provider (``fallback_*``). Everything here is
-a per-row projection: no shuffle, so the hottest symbol costs nothing extra.
+a per-row projection (no shuffle), and each body is parsed once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.functions import jsontext, numbers
+from tickline.operators.select import select_where
 
 QUOTE_COLUMNS = ["poll_id", "symbol", "timestamp", "open", "high", "low", "close", "volume", "source"]
 
@@ -18,42 +19,44 @@ FULL_QUOTE_FIELDS = "o DOUBLE, h DOUBLE, l DOUBLE, c DOUBLE, v DOUBLE"
 PRICE_FIELDS = "price STRING"
 
 
-def _full_quote_struct() -> Column:
-    """The primary provider's record for a poll, or null when it is not usable."""
-    body = F.col("primary_body")
-    q = jsontext.fields(body, FULL_QUOTE_FIELDS)
-    ok = (F.col("primary_status") == 200) & jsontext.is_json_object(body) & q["c"].isNotNull()
-    return F.when(F.coalesce(ok, F.lit(False)), F.struct(
+def _records(polls: DataFrame) -> DataFrame:
+    """Per poll: the primary record (or null) and the fallback record (or null)."""
+    parsed = polls.select(
+        "poll_id", "symbol", F.col("polled_at").alias("timestamp"),
+        F.coalesce((F.col("primary_status") == 200) & jsontext.is_json_object(F.col("primary_body")),
+                   F.lit(False)).alias("primary_ok"),
+        jsontext.fields(F.col("primary_body"), FULL_QUOTE_FIELDS).alias("q"),
+        F.coalesce((F.col("fallback_status") == 200) & jsontext.is_json_object(F.col("fallback_body")),
+                   F.lit(False)).alias("fallback_ok"),
+        jsontext.fields(F.col("fallback_body"), PRICE_FIELDS)["price"].alias("price_text"))
+    q = F.col("q")
+    primary = F.when(F.col("primary_ok") & q["c"].isNotNull(), F.struct(
         q["o"].alias("open"), q["h"].alias("high"), q["l"].alias("low"), q["c"].alias("close"),
         numbers.truncated(q["v"]).alias("volume"), F.lit("finnhub").alias("source")))
-
-
-def _price_quote_struct() -> Column:
-    """The bare-price provider's record for a poll, or null when it is not usable."""
-    body = F.col("fallback_body")
-    price = numbers.decimal_text(jsontext.fields(body, PRICE_FIELDS)["price"])
-    ok = (F.col("fallback_status") == 200) & jsontext.is_json_object(body) & price.isNotNull()
+    price = numbers.decimal_text(F.col("price_text"))
     null_double = F.lit(None).cast("double")
-    return F.when(F.coalesce(ok, F.lit(False)), F.struct(
+    fallback = F.when(F.col("fallback_ok") & price.isNotNull(), F.struct(
         null_double.alias("open"), null_double.alias("high"), null_double.alias("low"),
         price.alias("close"), F.lit(None).cast("bigint").alias("volume"),
         F.lit("twelvedata").alias("source")))
+    return parsed.select("poll_id", "symbol", "timestamp", primary.alias("primary"),
+                         fallback.alias("fallback"))
 
 
-def _records(polls: DataFrame, record: Column) -> DataFrame:
-    return (polls.select("poll_id", "symbol", F.col("polled_at").alias("timestamp"), record.alias("r"))
-            .where(F.col("r").isNotNull())
-            .select("poll_id", "symbol", "timestamp", "r.*"))
+def _emit(records: DataFrame, record: Column) -> DataFrame:
+    cols = [F.col("poll_id"), F.col("symbol"), F.col("timestamp")]
+    fields = [record[c].alias(c) for c in ("open", "high", "low", "close", "volume", "source")]
+    return select_where(records, record.isNotNull(), *cols, *fields)
 
 
 def full_quote_normalize(polls: DataFrame) -> DataFrame:
     """Status-200 full quotes with a numeric close (zero passes) as quote records."""
-    return _records(polls, _full_quote_struct())
+    return _emit(_records(polls), F.col("primary"))
 
 
 def price_quote_normalize(polls: DataFrame) -> DataFrame:
     """Status-200 bare prices that read as decimal numbers as close-only records."""
-    return _records(polls, _price_quote_struct())
+    return _emit(_records(polls), F.col("fallback"))
 
 
 def provider_failover(polls: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def provider_failover(polls: DataFrame) -> DataFrame:
 
     The chosen record is taken whole; fields are never mixed between providers.
     """
-    return _records(polls, F.coalesce(_full_quote_struct(), _price_quote_struct()))
+    return _emit(_records(polls), F.coalesce(F.col("primary"), F.col("fallback")))
 
 
 def watchlist_filter(polls: DataFrame, watchlist: str) -> DataFrame:
@@ -70,8 +73,8 @@ def watchlist_filter(polls: DataFrame, watchlist: str) -> DataFrame:
     No trimming and no case folding; an empty watchlist keeps nothing.
     """
     entries = sorted(set(watchlist.split(","))) if watchlist else []
-    return polls.where(F.col("symbol").isin(*entries) if entries else F.lit(False)) \
-        .select("poll_id", "symbol", "polled_at")
+    keep = F.col("symbol").isin(*entries) if entries else F.lit(False)
+    return polls.where(keep).select("poll_id", "symbol", "polled_at")
 
 
 def provider_fallback_share(polls: DataFrame) -> DataFrame:
@@ -80,9 +83,9 @@ def provider_fallback_share(polls: DataFrame) -> DataFrame:
     One hash aggregation with map-side partial counts, so a hot symbol's rows are
     pre-aggregated on every executor before the shuffle.
     """
-    served = (F.when(_full_quote_struct().isNotNull(), "primary")
-              .when(_price_quote_struct().isNotNull(), "fallback"))
-    return (polls.select("symbol", F.to_date("polled_at").alias("day"), served.alias("served"))
+    served = (F.when(F.col("primary").isNotNull(), "primary")
+              .when(F.col("fallback").isNotNull(), "fallback"))
+    return (_records(polls).select("symbol", F.to_date("timestamp").alias("day"), served.alias("served"))
             .groupBy("symbol", "day")
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.count_if(F.col("served") == "primary").alias("primary_served"),

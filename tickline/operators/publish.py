@@ -74,6 +74,14 @@ def bar_messages(responses: DataFrame, processed_at: dt.datetime, n: int = HISTO
         "data_type"))
 
 
+def merge_feeds(live: DataFrame, history: DataFrame) -> DataFrame:
+    """Live and historical quote messages in one frame with the union of their columns.
+
+    Columns missing on one side are null there; duplicates are kept.
+    """
+    return live.unionByName(history, allowMissingColumns=True)
+
+
 def publish(messages: DataFrame, sink: str | None = None,
             kafka_options: dict[str, str] | None = None, mode: str = "append") -> None:
     """Write ``(topic, key, value)`` rows to Kafka, or to Parquet at ``sink``.

@@ -44,7 +44,7 @@ def _raw_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return broker.read_records(spark, tables.table_path(base, "broker_messages"))
+    return tables.spread(broker.read_records(spark, tables.table_path(base, "broker_messages")))
 
 
 def _rules(spark: SparkSession, base: str) -> DataFrame:
@@ -52,11 +52,11 @@ def _rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "quote_polls")
+    return tables.spread(tables.read_table(spark, base, "quote_polls"))
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "series_responses")
+    return tables.spread(tables.read_table(spark, base, "series_responses"))
 
 
 def _quote_rows(spark: SparkSession, base: str, columns: list[str] | None = None,

@@ -24,14 +24,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_raw_zone(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_raw_zone(spark: SparkSession, path: str, kind: str, base_path: str | None = None) -> DataFrame:
     """Raw quote (``kind='quotes'``) or alert files with the fixed raw schema.
 
-    ``path`` may be the zone root, partitioned by ``year=/month=/day=``, or a
-    single Parquet file that carries those as columns.
+    ``path`` may be the zone root, partitioned by ``year=/month=/day=``, a
+    single Parquet file that carries those as columns, or a sub-folder of the
+    zone; give the zone root as ``base_path`` to keep the day columns then.
     """
     schema = schemas.RAW_QUOTE if kind == "quotes" else schemas.RAW_ALERT
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read.schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    return reader.parquet(path)
 
 
 def day_filter(day: dt.date):
@@ -58,3 +62,18 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     if df.isStreaming:
         return df.dropDuplicates(key or schemas.RAW_KEY)
     return df.distinct()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    Per-row parsing of JSON bodies is CPU-heavy; a small table stored as one
+    row group would otherwise be parsed by a single task. Large inputs already
+    arrive in many splits and are returned unchanged, without a shuffle.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD API
+        return df
+    return df.repartition(cores) if splits < cores else df
