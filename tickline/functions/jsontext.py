@@ -13,14 +13,14 @@ _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses in full as one JSON object.
 
-    ``NaN`` and ``Infinity`` count as numbers. The whole text is tokenised by
-    the parser (malformed or truncated input fills the corrupt-record field),
-    and the object must be the last thing in the text.
+    ``NaN`` and ``Infinity`` count as numbers. The text must open with ``{``
+    and end with ``}`` (cheap checks, done first), and the parser must
+    tokenise the whole object without error: malformed or truncated input
+    fills the corrupt-record field. The text is parsed once.
     """
     probe = F.from_json(text, _PROBE, _OPTS)
     return F.coalesce(
-        text.isNotNull() & probe.isNotNull() & probe["_corrupt_record"].isNull()
-        & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
+        text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & probe["_corrupt_record"].isNull(),
         F.lit(False))
 
 
