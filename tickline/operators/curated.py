@@ -257,22 +257,41 @@ def backfill_range(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataF
         .alias("succeeded"))
 
 
+# Above this many arrival days in one merge input, the table is compared whole.
+MAX_PRUNED_DAYS = 1000
+
+
 def merge_quotes(spark: SparkSession, table_path: str, raw_quotes: DataFrame) -> DataFrame:
     """Insert-only merge keyed by broker position into the typed quote table.
 
     Records already in the table keep every value (``loaded_at`` included); new
     records are appended into their arrival-day partitions. A record's arrival
-    day is part of the join key, so only matching days of the table are
-    compared. Merging the same input again appends nothing.
+    day is part of its identity, so only the table's partitions for the days
+    present in the input are read and compared: the anti-join never scans the
+    whole table for an incremental merge. Merging the same input again appends
+    nothing.
     """
+    incoming = quote_rows(raw_quotes)
     existing = _read_or_empty(spark, table_path)
+    days = [tuple(r) for r in raw_quotes.select(*PARTITION_COLUMNS).distinct()
+            .limit(MAX_PRUNED_DAYS + 1).collect()]
+    if len(days) <= MAX_PRUNED_DAYS:
+        existing = existing.where(_day_set(days))
     key = schemas.RAW_KEY + PARTITION_COLUMNS
-    new_rows = quote_rows(raw_quotes).join(existing.select(*key), key, "left_anti")
+    new_rows = incoming.join(existing.select(*key), key, "left_anti")
     (new_rows.sortWithinPartitions("symbol", "timestamp")
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path))
     return spark.read.schema(schemas.STOCK_DATA).parquet(table_path)
 
 
+def _day_set(days: list[tuple]) -> Column:
+    """A predicate on the partition columns matching exactly the given (y, m, d) days."""
+    condition = F.lit(False)
+    for y, m, d in days:
+        condition = condition | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+    return condition
+
+
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
     """The typed quote table at ``path``, or an empty one when it does not exist yet."""
     try:
