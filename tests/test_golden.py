@@ -235,3 +235,20 @@ def test_alert_rule_audit_verdicts(spark):
     got = {r.kafka_offset: r.verdict for r in alerts.alert_rule_audit(raw, rows.rules(spark)).collect()}
     assert got == {0: "no_rule", 1: "other_type", 2: "bound_mismatch", 3: "not_breached",
                    4: "consistent", 5: "consistent", 6: "not_breached"}
+
+
+def test_watchlist_table_join(spark):
+    df = rows.polls(spark, (1, "ABC", None, None, None, None), (2, "abc", None, None, None, None))
+    watch = spark.createDataFrame([("ABC",), ("ABC",), ("XYZ",)], "symbol STRING")
+    assert [r.poll_id for r in polls.watchlist_join(df, watch).collect()] == [1]
+
+
+def test_route_by_topic(spark):
+    recs = spark.createDataFrame([
+        (b"A", b'{"symbol":"A","close":1.0}', "stock-data", 0, 1, dt.datetime(2024, 1, 2), 0),
+        (b"A", b'{"symbol":"A","alert_type":"HIGH_PRICE"}', "stock-alerts", 0, 1, dt.datetime(2024, 1, 2), 0),
+        (None, b'{"beat":1}', "quote-audit", 0, 1, dt.datetime(2024, 1, 2), 0),
+    ], "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT")
+    quotes, alerts_ = envelope.route_by_topic(envelope.decode_envelope(recs))
+    assert [r.close for r in quotes.collect()] == [1.0]
+    assert [r.alert_type for r in alerts_.collect()] == ["HIGH_PRICE"]

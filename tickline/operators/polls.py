@@ -77,6 +77,15 @@ def watchlist_filter(polls: DataFrame, watchlist: str) -> DataFrame:
     return polls.where(keep).select("poll_id", "symbol", "polled_at")
 
 
+def watchlist_join(polls: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Polls whose symbol appears in a watchlist table (column ``symbol``), matched exactly.
+
+    A left-semi join: each poll is kept once however often its symbol is listed.
+    """
+    return polls.join(watchlist.select("symbol"), "symbol", "left_semi") \
+        .select("poll_id", "symbol", "polled_at")
+
+
 def provider_fallback_share(polls: DataFrame) -> DataFrame:
     """Per symbol and poll day: polls served by each provider and polls left unserved.
 

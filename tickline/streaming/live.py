@@ -15,7 +15,7 @@ from tickline.functions import jsontext, times
 from tickline.operators import curated, dashboard, views
 from tickline.operators.alerts import alert_threshold, alert_type, rules_side
 from tickline.operators.envelope import decode_envelope
-from tickline.operators.publish import message_key, publish
+from tickline.operators.publish import message_key, publish, quote_messages
 from tickline.sources.tables import distinct_records
 from tickline.streaming.common import start_snapshots, with_trigger
 
@@ -103,6 +103,27 @@ def start_price_alerts(records: DataFrame, rules: DataFrame, out_root: str, chec
     return with_trigger(writer, interval).start()
 
 
+def start_quote_publisher(polls_stream: DataFrame, rules: DataFrame, checkpoint: str,
+                          sink: str | None = None, kafka_options: dict[str, str] | None = None,
+                          interval: str | None = None) -> StreamingQuery:
+    """Turn arriving polls into quote and alert messages and publish them continuously.
+
+    Stateless: each poll yields its quote message and at most one alert (a
+    stream-static join with the rules). Messages go to Kafka with
+    ``kafka_options`` (at-least-once), else to Parquet at ``sink`` partitioned
+    by topic, through the exactly-once file sink.
+    """
+    messages = quote_messages(polls_stream, rules).select(
+        "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    if kafka_options:
+        writer = (messages.writeStream.format("kafka").options(**kafka_options)
+                  .option("checkpointLocation", checkpoint))
+    else:
+        writer = (messages.writeStream.format("parquet").partitionBy("topic")
+                  .option("path", sink).option("checkpointLocation", checkpoint))
+    return with_trigger(writer, interval).start()
+
+
 def start_live(result: DataFrame, out: str, checkpoint: str, interval: str | None,
                name: str | None = None) -> StreamingQuery:
     return start_snapshots(result, out, checkpoint, interval, name)
