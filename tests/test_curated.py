@@ -64,3 +64,13 @@ def test_merge_is_insert_only_and_order_free(spark):
         kept = {r.kafka_offset: r.loaded_at for r in merged.collect() if r.kafka_offset in before}
         assert kept == before
         assert key(curated.merge_quotes(spark, path, quotes)) == all_at_once
+
+
+def test_alert_merge_is_insert_only(spark):
+    _, alerts = _raw(spark)
+    path = f"{tempfile.mkdtemp(prefix='tickline-test-')}/stock_alerts"
+    first = curated.merge_alerts(spark, path, alerts.where("day = 2"))
+    stamp = {r.kafka_offset: r.loaded_at for r in first.collect()}
+    merged = curated.merge_alerts(spark, path, alerts)
+    assert merged.count() == curated.alert_rows(alerts).count() == 2
+    assert {r.kafka_offset: r.loaded_at for r in merged.collect() if r.day == 2} == stamp

@@ -262,7 +262,18 @@ MAX_PRUNED_DAYS = 1000
 
 
 def merge_quotes(spark: SparkSession, table_path: str, raw_quotes: DataFrame) -> DataFrame:
-    """Insert-only merge keyed by broker position into the typed quote table.
+    """Insert-only merge of raw quotes into the typed quote table, keyed by broker position."""
+    return _merge(spark, table_path, raw_quotes, quote_rows(raw_quotes), schemas.STOCK_DATA)
+
+
+def merge_alerts(spark: SparkSession, table_path: str, raw_alerts: DataFrame) -> DataFrame:
+    """Insert-only merge of raw alerts into the typed alert table, keyed by broker position."""
+    return _merge(spark, table_path, raw_alerts, alert_rows(raw_alerts), schemas.STOCK_ALERTS)
+
+
+def _merge(spark: SparkSession, table_path: str, raw: DataFrame, incoming: DataFrame,
+           schema: str) -> DataFrame:
+    """Append the ``incoming`` rows whose broker position is not yet in the table.
 
     Records already in the table keep every value (``loaded_at`` included); new
     records are appended into their arrival-day partitions. A record's arrival
@@ -271,9 +282,8 @@ def merge_quotes(spark: SparkSession, table_path: str, raw_quotes: DataFrame) ->
     whole table for an incremental merge. Merging the same input again appends
     nothing.
     """
-    incoming = quote_rows(raw_quotes)
-    existing = _read_or_empty(spark, table_path)
-    days = [tuple(r) for r in raw_quotes.select(*PARTITION_COLUMNS).distinct()
+    existing = _read_or_empty(spark, table_path, schema)
+    days = [tuple(r) for r in raw.select(*PARTITION_COLUMNS).distinct()
             .limit(MAX_PRUNED_DAYS + 1).collect()]
     if len(days) <= MAX_PRUNED_DAYS:
         existing = existing.where(_day_set(days))
@@ -281,7 +291,7 @@ def merge_quotes(spark: SparkSession, table_path: str, raw_quotes: DataFrame) ->
     new_rows = incoming.join(existing.select(*key), key, "left_anti")
     (new_rows.sortWithinPartitions("symbol", "timestamp")
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path))
-    return spark.read.schema(schemas.STOCK_DATA).parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path)
 
 
 def _day_set(days: list[tuple]) -> Column:
@@ -292,9 +302,9 @@ def _day_set(days: list[tuple]) -> Column:
     return condition
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """The typed quote table at ``path``, or an empty one when it does not exist yet."""
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The typed table at ``path``, or an empty one when it does not exist yet."""
     try:
-        return spark.read.schema(schemas.STOCK_DATA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schemas.STOCK_DATA)
+        return spark.createDataFrame([], schema)

@@ -232,6 +232,12 @@ def curated_quote_merge(spark: SparkSession, base: str) -> DataFrame:
     return curated.merge_quotes(spark, path, _raw_quotes(spark, base))
 
 
+def curated_alert_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the raw alert zone into a typed alert table by broker position."""
+    path = curated.table_location(fresh_dir(spark, "merge"), curated.ALERT_TABLE)
+    return curated.merge_alerts(spark, path, _raw_alerts(spark, base))
+
+
 def latest_prices(spark: SparkSession, base: str) -> DataFrame:
     """Newest loaded quote per symbol."""
     return views.latest_prices(_quote_rows(spark, base, LATEST_INPUT, dedupe=False))
