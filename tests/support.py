@@ -1,4 +1,4 @@
-"""Helpers for tests: DuckDB reference runs and order-free result comparison."""
+"""Helpers for tests: DuckDB runs of the expected-result SQL and order-free comparison."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ TABLES = ["alert_rules", "quote_polls", "series_responses", "broker_messages", "
           "raw_alerts"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickline import schemas
 from tickline.functions import jsontext, numbers
 from tickline.operators.select import select_where
 
@@ -32,13 +33,13 @@ def _records(polls: DataFrame) -> DataFrame:
     q = F.col("q")
     primary = F.when(F.col("primary_ok") & q["c"].isNotNull(), F.struct(
         q["o"].alias("open"), q["h"].alias("high"), q["l"].alias("low"), q["c"].alias("close"),
-        numbers.truncated(q["v"]).alias("volume"), F.lit("finnhub").alias("source")))
+        numbers.truncated(q["v"]).alias("volume"), F.lit(schemas.SOURCE_FULL_QUOTE).alias("source")))
     price = numbers.decimal_text(F.col("price_text"))
     null_double = F.lit(None).cast("double")
     fallback = F.when(F.col("fallback_ok") & price.isNotNull(), F.struct(
         null_double.alias("open"), null_double.alias("high"), null_double.alias("low"),
         price.alias("close"), F.lit(None).cast("bigint").alias("volume"),
-        F.lit("twelvedata").alias("source")))
+        F.lit(schemas.SOURCE_PRICE).alias("source")))
     return parsed.select("poll_id", "symbol", "timestamp", primary.alias("primary"),
                          fallback.alias("fallback"))
 

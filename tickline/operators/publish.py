@@ -18,7 +18,7 @@ from tickline.functions import jsontext, times
 from tickline.operators import polls, series
 from tickline.operators.alerts import alert_threshold, alert_type, rules_side
 
-HISTORICAL_SOURCE = "alpha_vantage_historical"
+HISTORICAL_SOURCE = schemas.SOURCE_DAILY_BARS
 HISTORY_BARS = 7
 
 

@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickline import schemas
 from tickline.functions import numbers
 from tickline.operators.alerts import rules_side
 
 LIVE_DATA_TYPE = "stock-data"
-HISTORICAL_SOURCE = "alpha_vantage_historical"
+HISTORICAL_SOURCE = schemas.SOURCE_DAILY_BARS
 
 LATEST_COLUMNS = ["symbol", "timestamp", "current_price", "open", "high", "low", "volume",
                   "daily_change_pct"]

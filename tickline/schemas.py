@@ -13,6 +13,12 @@ QUOTES_TOPIC = "stock-data"
 ALERTS_TOPIC = "stock-alerts"
 DATA_TOPICS = (QUOTES_TOPIC, ALERTS_TOPIC)
 
+# Source tags of quote records, by provider: full quote, bare price, daily bars, intraday bar.
+SOURCE_FULL_QUOTE = "finnhub"
+SOURCE_PRICE = "twelvedata"
+SOURCE_DAILY_BARS = "alpha_vantage_historical"
+SOURCE_INTRADAY_BAR = "alpha_vantage"
+
 # Every field a quote or alert message may carry, by exact name. Prices are
 # numbers; text fields keep numbers as their digits (epoch-second timestamps).
 MESSAGE_FIELDS_DDL = (
