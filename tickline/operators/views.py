@@ -74,11 +74,14 @@ def recent_alerts(alerts: DataFrame, as_of: dt.datetime, days: int = 7) -> DataF
     There is no upper bound: alerts later than ``as_of`` stay.
     """
     since = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(days))
+    ties = [c for c in ("kafka_topic", "kafka_partition", "kafka_offset") if c in alerts.columns]
+    # Broker position breaks ties so that many alerts sharing one time still
+    # spread over the ranges of the sort.
     return (alerts.where(F.col("timestamp") >= since)
+            .orderBy(F.col("timestamp").desc(), *ties)
             .select("symbol", "alert_type", "current_price", "threshold", "timestamp",
                     numbers.pct_change(F.col("current_price"), F.col("threshold"))
-                    .alias("threshold_deviation_pct"))
-            .orderBy(F.col("timestamp").desc()))
+                    .alias("threshold_deviation_pct")))
 
 
 def quote_pct_change(quotes: DataFrame) -> DataFrame:
