@@ -123,6 +123,9 @@ def test_envelope_rejects(spark):
     assert set(d) == {1, 4} and d[1].timestamp == "1704205800" and math.isnan(d[4].close)
     assert {(r.offset, r.reason) for r in rejects.collect()} == {(2, "not_a_json_object"),
                                                                 (3, "null_value")}
+    summary = {(r.topic, r.day, r.reason): r.records for r in envelope.reject_summary(rejects).collect()}
+    assert summary == {("stock-data", dt.date(2024, 1, 2), "not_a_json_object"): 1,
+                       ("stock-data", dt.date(2024, 1, 2), "null_value"): 1}
 
 
 def test_event_time_encodings(spark):

@@ -92,6 +92,11 @@ def envelope_rejects(spark: SparkSession, base: str) -> DataFrame:
     return envelope.decode_with_rejects(_records(spark, base))[1]
 
 
+def raw_zone_rejects_report(spark: SparkSession, base: str) -> DataFrame:
+    """Records the landing quarantines, counted per topic, broker day and reason."""
+    return envelope.reject_summary(envelope.decode_with_rejects(_records(spark, base))[1])
+
+
 def producer_retry_report(spark: SparkSession, base: str) -> DataFrame:
     """Values the producer sent at several offsets."""
     return ingest.producer_retry_report(_records(spark, base))
