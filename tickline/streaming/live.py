@@ -124,6 +124,17 @@ def start_quote_publisher(polls_stream: DataFrame, rules: DataFrame, checkpoint:
     return with_trigger(writer, interval).start()
 
 
+def start_dashboard_metrics(raw_quotes: DataFrame, out: str, checkpoint: str,
+                            interval: str | None = DASHBOARD_INTERVAL) -> StreamingQuery:
+    """Keep the per-symbol dashboard metrics current, refreshed every 30 seconds.
+
+    Each refresh writes the full metric table as a new snapshot; readers take
+    the newest with :func:`tickline.streaming.common.latest_snapshot`.
+    """
+    return start_snapshots(price_metrics_stream(raw_quotes), out, checkpoint, interval,
+                           "dashboard_metrics")
+
+
 def start_live(result: DataFrame, out: str, checkpoint: str, interval: str | None,
                name: str | None = None) -> StreamingQuery:
     return start_snapshots(result, out, checkpoint, interval, name)
