@@ -16,12 +16,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickline.operators import (alerts, curated, dashboard, envelope, ingest, polls, publish,
                                 series, views)
 from tickline.session import fresh_dir
-from tickline.sources import broker, tables
+from tickline.sources import broker, files, tables
 
 # Defaults of the parameterised jobs.
 SCAN_DAY = dt.date(2026, 3, 16)
@@ -136,8 +135,7 @@ def daily_symbol_count_estimate(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_file_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Parquet files of the raw zone with their sizes."""
-    from tickline.sources.files import raw_file_catalog as catalog
-    return catalog(spark, base)
+    return files.raw_file_catalog(spark, base)
 
 
 # Dashboard ------------------------------------------------------------------
