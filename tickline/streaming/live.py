@@ -125,14 +125,16 @@ def start_quote_publisher(polls_stream: DataFrame, rules: DataFrame, checkpoint:
 
 
 def start_dashboard_metrics(raw_quotes: DataFrame, out: str, checkpoint: str,
-                            interval: str | None = DASHBOARD_INTERVAL) -> StreamingQuery:
+                            interval: str | None = DASHBOARD_INTERVAL,
+                            keep_last: int | None = 3) -> StreamingQuery:
     """Keep the per-symbol dashboard metrics current, refreshed every 30 seconds.
 
     Each refresh writes the full metric table as a new snapshot; readers take
-    the newest with :func:`tickline.streaming.common.latest_snapshot`.
+    the newest with :func:`tickline.streaming.common.latest_snapshot`. Only the
+    newest ``keep_last`` snapshots of the run are kept.
     """
     return start_snapshots(price_metrics_stream(raw_quotes), out, checkpoint, interval,
-                           "dashboard_metrics")
+                           "dashboard_metrics", keep_last)
 
 
 def start_live(result: DataFrame, out: str, checkpoint: str, interval: str | None,
