@@ -162,12 +162,14 @@ def read_curated(spark: SparkSession, root: str, table: str) -> DataFrame:
 def register_tables(spark: SparkSession, root: str, database: str | None = None) -> None:
     """Expose both typed tables to SQL, creating them only if they do not exist.
 
+    ``loaded_at`` defaults to the insert's clock for SQL inserts that omit it.
     Loads write the tables' folders directly; calling this again afterwards
     registers the arrival-day partitions they added.
     """
     prefix = f"{database}." if database else ""
     for table, schema in ((QUOTE_TABLE, schemas.STOCK_DATA), (ALERT_TABLE, schemas.STOCK_ALERTS)):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{table} ({schema}) USING parquet "
+        columns = schema.replace("loaded_at TIMESTAMP_NTZ", "loaded_at TIMESTAMP_NTZ DEFAULT localtimestamp()")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{table} ({columns}) USING parquet "
                   f"PARTITIONED BY (year, month, day) LOCATION '{table_location(root, table)}'")
         try:
             spark.sql(f"ALTER TABLE {prefix}{table} RECOVER PARTITIONS")

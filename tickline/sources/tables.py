@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline import schemas
+from tickline.functions.text import RAW_FOLDERS, partition_path
 
 
 def table_path(base: str, name: str) -> str:
@@ -24,18 +25,42 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_raw_zone(spark: SparkSession, path: str, kind: str, base_path: str | None = None) -> DataFrame:
+def read_raw_zone(spark: SparkSession, path: str, kind: str, base_path: str | None = None,
+                  landed: bool = False) -> DataFrame:
     """Raw quote (``kind='quotes'``) or alert files with the fixed raw schema.
 
     ``path`` may be the zone root, partitioned by ``year=/month=/day=``, a
     single Parquet file that carries those as columns, or a sub-folder of the
     zone; give the zone root as ``base_path`` to keep the day columns then.
+    ``landed=True`` reads quote files written by the landing stream, which
+    store ``volume`` as a whole number; it is widened to the raw schema's double.
     """
-    schema = schemas.RAW_QUOTE if kind == "quotes" else schemas.RAW_ALERT
+    if kind == "quotes" and landed:
+        schema = schemas.LANDED_QUOTE
+    else:
+        schema = schemas.RAW_QUOTE if kind == "quotes" else schemas.RAW_ALERT
     reader = spark.read.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return as_raw_quotes(df) if kind == "quotes" and landed else df
+
+
+def as_raw_quotes(landed_quotes: DataFrame) -> DataFrame:
+    """Landed quote rows in the raw quote schema (volume as a double)."""
+    return landed_quotes.withColumn("volume", landed_quotes["volume"].cast("double"))
+
+
+def read_raw_day(spark: SparkSession, lake_root: str, kind: str, day: dt.date) -> DataFrame:
+    """One arrival day of a landed raw zone, read straight from its day folder.
+
+    ``lake_root`` is the folder holding ``raw/stock-data`` and ``raw/alerts``.
+    The kind's folder is the ``basePath``, so year, month and day stay columns.
+    """
+    folder_kind = "stock-data" if kind == "quotes" else "alerts"
+    root = lake_root.rstrip("/")
+    return read_raw_zone(spark, f"{root}/{partition_path(folder_kind, day.year, day.month, day.day)}",
+                         kind, base_path=f"{root}/{RAW_FOLDERS[folder_kind]}", landed=True)
 
 
 def day_filter(day: dt.date):
