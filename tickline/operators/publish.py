@@ -29,29 +29,28 @@ def message_key(symbol: Column) -> Column:
 def quote_messages(polls_df: DataFrame, rules) -> DataFrame:
     """Each poll's quote message and, when its close breaks the rule, one alert.
 
-    Output: ``poll_id, topic, key, value`` with key and value as text. Polls are
-    independent rows, so a failing poll produces no record and never stops the rest.
+    Output: ``poll_id, topic, key, value`` with key and value as text. One pass:
+    each poll's failover record is joined to its rule (a broadcast left join)
+    and emits an array of its one or two messages. Polls are independent rows,
+    so a failing poll produces no record and never stops the rest.
     """
-    quotes = polls.provider_failover(polls_df)
+    quotes = polls.provider_failover(polls_df).join(rules_side(rules), "symbol", "left")
+    kind = alert_type(F.col("close"), F.col("rule_low"), F.col("rule_high"))
+    key = message_key(F.col("symbol")).alias("key")
     quote_value = jsontext.encode(
         F.col("symbol"),
         F.timestamp_diff("SECOND", times.epoch(), F.col("timestamp")).alias("timestamp"),
         "open", "high", "low", "close", "volume",
         times.iso_text(F.col("timestamp")).alias("processed_at"), "source")
-    quote_msgs = quotes.select("poll_id", F.lit(schemas.QUOTES_TOPIC).alias("topic"),
-                               message_key(F.col("symbol")).alias("key"),
-                               quote_value.alias("value"))
-    kind = alert_type(F.col("close"), F.col("rule_low"), F.col("rule_high"))
-    fired = (quotes.join(rules_side(rules), "symbol")
-             .withColumn("alert_type", kind).where(F.col("alert_type").isNotNull()))
     alert_value = jsontext.encode(
-        F.col("symbol"), F.col("alert_type"), F.col("close").alias("current_price"),
-        alert_threshold(F.col("alert_type"), F.col("rule_low"), F.col("rule_high")).alias("threshold"),
+        F.col("symbol"), kind.alias("alert_type"), F.col("close").alias("current_price"),
+        alert_threshold(kind, F.col("rule_low"), F.col("rule_high")).alias("threshold"),
         times.iso_text(F.col("timestamp")).alias("timestamp"))
-    alert_msgs = fired.select("poll_id", F.lit(schemas.ALERTS_TOPIC).alias("topic"),
-                              message_key(F.col("symbol")).alias("key"),
-                              alert_value.alias("value"))
-    return quote_msgs.unionByName(alert_msgs)
+    quote_msg = F.struct(F.lit(schemas.QUOTES_TOPIC).alias("topic"), key, quote_value.alias("value"))
+    alert_msg = F.when(kind.isNotNull(), F.struct(F.lit(schemas.ALERTS_TOPIC).alias("topic"), key,
+                                                  alert_value.alias("value")))
+    both = F.filter(F.array(quote_msg, alert_msg), lambda m: m.isNotNull())
+    return quotes.select("poll_id", F.inline(both))
 
 
 def bar_messages(responses: DataFrame, processed_at: dt.datetime, n: int = HISTORY_BARS) -> DataFrame:
@@ -83,15 +82,19 @@ def merge_feeds(live: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def publish(messages: DataFrame, sink: str | None = None,
-            kafka_options: dict[str, str] | None = None, mode: str = "append") -> None:
+            kafka_options: dict[str, str] | None = None, mode: str = "append",
+            lineage: tuple[str, ...] = ()) -> None:
     """Write ``(topic, key, value)`` rows to Kafka, or to Parquet at ``sink``.
 
     Kafka writes are at-least-once (the producer may retry); the topic is taken
     from each row. Parquet output is partitioned by topic and written with
-    ``mode`` (``overwrite`` makes a retried write idempotent).
+    ``mode`` (``overwrite`` makes a retried write idempotent); it also keeps
+    the ``lineage`` columns (for example the poll id) beside each message.
     """
-    rows = messages.select("topic", F.col("key").cast("binary").alias("key"),
+    rows = messages.select(*lineage, "topic", F.col("key").cast("binary").alias("key"),
                            F.col("value").cast("binary").alias("value"))
+    if kafka_options:
+        rows = rows.drop(*lineage)
     if kafka_options:
         rows.write.format("kafka").options(**kafka_options).save()
     else:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickline.operators import (alerts, curated, dashboard, envelope, ingest, polls, publish,
                                 series, views)
@@ -337,8 +338,10 @@ def series_health_report(spark: SparkSession, base: str) -> DataFrame:
 def live_quote_publish(spark: SparkSession, base: str) -> DataFrame:
     """Publish each poll's quote and alert messages; return the messages."""
     messages = publish.quote_messages(_polls(spark, base), _rules(spark, base))
-    publish.publish(messages, f"{fresh_dir(spark, 'published')}/topics")
-    return messages
+    sink = f"{fresh_dir(spark, 'published')}/topics"
+    publish.publish(messages, sink, lineage=("poll_id",))
+    return spark.read.parquet(sink).selectExpr(
+        "poll_id", "topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
 
 
 def daily_history_publish(spark: SparkSession, base: str,
@@ -346,5 +349,9 @@ def daily_history_publish(spark: SparkSession, base: str,
     """Publish the seven newest daily bars of each usable response; return the messages."""
     clock = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     messages = publish.bar_messages(_responses(spark, base), clock)
-    publish.publish(messages, f"{fresh_dir(spark, 'published')}/topics")
-    return messages.drop("value")
+    fields = ("request_id", "symbol", "date", "open", "high", "low", "close", "volume",
+              "processed_at", "source", "data_type")
+    sink = f"{fresh_dir(spark, 'published')}/topics"
+    publish.publish(messages, sink, lineage=fields)
+    return spark.read.parquet(sink).select(
+        "request_id", "topic", F.col("key").cast("string").alias("key"), *fields[1:])
