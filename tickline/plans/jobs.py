@@ -44,7 +44,8 @@ def _raw_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return tables.spread(broker.read_records(spark, tables.table_path(base, "broker_messages")))
+    # Broker jobs remove exported copies first; that shuffle already spreads the parsing.
+    return broker.read_records(spark, tables.table_path(base, "broker_messages"))
 
 
 def _rules(spark: SparkSession, base: str) -> DataFrame:
