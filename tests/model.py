@@ -335,3 +335,99 @@ def distinct_symbols_per_day(base):
         if r["symbol"] is not None:
             g[1].add(r["symbol"])
     return {d: (len(k), len(s)) for d, (k, s) in seen.items()}
+
+
+# Typed tables ---------------------------------------------------------------
+
+def _quote_reason(r):
+    if r["symbol"] is not None and len(r["symbol"]) > 10:
+        return "symbol_too_long"
+    if r["source"] is not None and len(r["source"]) > 50:
+        return "source_too_long"
+    if r["kafka_topic"] is not None and len(r["kafka_topic"]) > 50:
+        return "topic_too_long"
+    if r["data_type"] is not None and len(r["data_type"]) > 20:
+        return "data_type_too_long"
+    ts = r["timestamp"]
+    if ts is not None and not DIGITS.fullmatch(ts) and iso_time(ts) is None:
+        return "bad_timestamp"
+    for field, reason in (("processed_at", "bad_processed_at"), ("ingested_at", "bad_ingested_at")):
+        if r[field] is not None and iso_time(r[field]) is None:
+            return reason
+    return None
+
+
+def _distinct(table_rows):
+    seen = {}
+    for r in table_rows:
+        seen.setdefault((r["kafka_topic"], r["kafka_partition"], r["kafka_offset"]), r)
+    return list(seen.values())
+
+
+def event_time(ts, date):
+    if ts is not None and DIGITS.fullmatch(ts):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(ts))
+    t = iso_time(ts)
+    if t is not None:
+        return t
+    if date is not None and ISO_DATE.fullmatch(date):
+        try:
+            return dt.datetime.combine(dt.date.fromisoformat(date), dt.time())
+        except ValueError:
+            return None
+    return None
+
+
+def quote_load(base):
+    """quote_load rows without loaded_at."""
+    out = []
+    for r in _distinct(rows(base, "raw_quotes")):
+        if _quote_reason(r):
+            continue
+        v = r["volume"]
+        volume = int(v) if v is not None and v == v and abs(v) < 2 ** 63 else None
+        out.append((r["symbol"], event_time(r["timestamp"], r["date"]), r["open"], r["high"], r["low"],
+                    r["close"], volume, iso_time(r["processed_at"]), r["source"], r["kafka_topic"],
+                    r["kafka_partition"], r["kafka_offset"], r["kafka_timestamp"],
+                    iso_time(r["ingested_at"]), r["data_type"], r["year"], r["month"], r["day"]))
+    return out
+
+
+def _alert_reason(r):
+    if r["symbol"] is not None and len(r["symbol"]) > 10:
+        return "symbol_too_long"
+    if r["alert_type"] is not None and len(r["alert_type"]) > 20:
+        return "alert_type_too_long"
+    if r["kafka_topic"] is not None and len(r["kafka_topic"]) > 50:
+        return "topic_too_long"
+    if r["data_type"] is not None and len(r["data_type"]) > 20:
+        return "data_type_too_long"
+    if r["timestamp"] is not None and iso_time(r["timestamp"]) is None:
+        return "bad_timestamp"
+    if r["ingested_at"] is not None and iso_time(r["ingested_at"]) is None:
+        return "bad_ingested_at"
+    return None
+
+
+def alert_load(base):
+    """alert_load rows without loaded_at."""
+    return [(r["symbol"], r["alert_type"], r["current_price"], r["threshold"], iso_time(r["timestamp"]),
+             r["kafka_topic"], r["kafka_partition"], r["kafka_offset"], r["kafka_timestamp"],
+             iso_time(r["ingested_at"]), r["data_type"], r["year"], r["month"], r["day"])
+            for r in _distinct(rows(base, "raw_alerts")) if not _alert_reason(r)]
+
+
+def envelope_rejects(base):
+    out = []
+    for (topic, part, off), r in distinct_records(base).items():
+        if r["value"] is None:
+            out.append((topic, part, off, None, "null_value"))
+            continue
+        try:
+            text = r["value"].decode("utf-8")
+        except UnicodeDecodeError:
+            out.append((topic, part, off, None, "not_utf8"))
+            continue
+        if json_object(text) is None:
+            out.append((topic, part, off, text, "not_a_json_object"))
+    return out
