@@ -60,6 +60,16 @@ def ingest_counts_stream(raw_quotes: DataFrame, raw_alerts: DataFrame) -> DataFr
             .groupBy("data_type", "symbol").agg(F.count(F.lit(1)).alias("records")))
 
 
+def batch_totals(query: StreamingQuery, name: str = "arrived") -> list[tuple[int, int]]:
+    """(batch id, records) of the observed metric ``name`` in each recent micro-batch."""
+    totals = []
+    for progress in query.recentProgress:
+        metrics = (progress.get("observedMetrics") or {}).get(name)
+        if metrics is not None:
+            totals.append((progress["batchId"], int(metrics["records"])))
+    return totals
+
+
 def price_alert_stream(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Alerts from the quote topic against a fixed rule table (a stream-static join)."""
     quotes = decode_envelope(records.where(F.col("topic") == schemas.QUOTES_TOPIC))
