@@ -10,6 +10,7 @@ never adds rows and other days are untouched.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from tickline import schemas
 from tickline.functions import times
 from tickline.sources.tables import day_filter, distinct_records, range_filter
 
+log = logging.getLogger(__name__)
+
 QUOTE_TABLE = "stock_data"
 ALERT_TABLE = "stock_alerts"
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -206,6 +209,7 @@ def load_day(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataFrame,
             status, loaded, rejected = _load_one(
                 flag(raw.where(day_filter(day))), typer, table_location(root, table), table)
         except Exception:
+            log.exception("loading %s for %s failed", table, day)
             status, loaded, rejected = "failed", 0, 0
         results.append((table, day, status, loaded, rejected))
     return spark.createDataFrame(results, STATUS_SCHEMA)
@@ -236,6 +240,7 @@ def backfill_range(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataF
                              table_location(root, table))
             failed = False
         except Exception:
+            log.exception("loading %s for %s to %s failed", table, start, end)
             failed = True
         keyed = distinct_records(raw.where(range_filter(start, end)).select(
             *schemas.RAW_KEY, *PARTITION_COLUMNS, reason_of[table].alias("reject_reason")))
@@ -249,6 +254,7 @@ def backfill_range(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataF
         status = (F.lit("failed") if failed else
                   F.when(F.coalesce(F.col("records"), F.lit(0)) == 0, "empty").otherwise("loaded"))
         rows = F.lit(0).cast("bigint") if failed else F.coalesce(F.col("loadable"), F.lit(0))
+        # At most one row per day of the range: a proven small side.
         return (days.join(F.broadcast(counts), "day", "left")
                 .select("day", status.alias(f"{prefix}_status"), rows.alias(f"{prefix}_rows")))
 
