@@ -74,3 +74,16 @@ def test_alert_merge_is_insert_only(spark):
     merged = curated.merge_alerts(spark, path, alerts)
     assert merged.count() == curated.alert_rows(alerts).count() == 2
     assert {r.kafka_offset: r.loaded_at for r in merged.collect() if r.day == 2} == stamp
+
+
+def test_a_failing_table_does_not_stop_the_other(spark):
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="tickline-test-")
+    quotes, alerts = _raw(spark)
+    broken = quotes.withColumn("symbol", F.raise_error(F.lit("storage unavailable")))
+    report = {r.table_name: r for r in curated.load_day(spark, broken, alerts, DAY1, root).collect()}
+    assert report["stock_data"].status == "failed" and report["stock_data"].rows_loaded == 0
+    assert report["stock_alerts"].status == "loaded" and report["stock_alerts"].rows_loaded == 1
+    days = {r.day: r for r in curated.backfill_range(spark, broken, alerts, DAY1, DAY2, root).collect()}
+    assert days[DAY1].quotes_status == "failed" and not days[DAY1].succeeded
+    assert days[DAY1].alerts_status == "loaded"
