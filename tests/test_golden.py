@@ -255,3 +255,16 @@ def test_route_by_topic(spark):
     quotes, alerts_ = envelope.route_by_topic(envelope.decode_envelope(recs))
     assert [r.close for r in quotes.collect()] == [1.0]
     assert [r.alert_type for r in alerts_.collect()] == ["HIGH_PRICE"]
+
+
+def test_price_and_time_columns_follow_the_frame(spark):
+    quotes = rows.raw_quotes(spark, {})
+    alerts_ = rows.raw_alerts(spark, {})
+    assert dashboard.price_column(quotes) == "close"
+    assert dashboard.price_column(alerts_) == "current_price"
+    assert dashboard.time_column(alerts_) == "timestamp"
+    with pytest.raises(ValueError):
+        dashboard.price_column(quotes.select("symbol"))
+    with pytest.raises(ValueError):
+        dashboard.time_column(quotes.select("symbol"))
+    assert dashboard.symbol_filter(quotes.drop("symbol"), "AAPL").count() == 1
