@@ -16,8 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # A JSON object with a repeated key keeps the last value instead of failing the job.
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Streaming state (deduplication keys, running aggregates) can outgrow
     # executor memory on a large deployment; RocksDB keeps it on local disk.
     "spark.sql.streaming.stateStore.providerClass":
