@@ -1,6 +1,7 @@
 """Property checks of the parsing and rounding helpers against plain-Python statements."""
 
 import datetime as dt
+import json
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import model
-from tickline.functions import numbers, times
+from tickline.functions import jsontext, numbers, times
 
 # Each example is a Spark job over a list of values, so examples are few and not shrunk.
 SETTINGS = settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.generate])
@@ -70,3 +71,26 @@ def test_pct_change_rounds_half_up_on_the_decimal(spark, pairs):
         x = (n - b) / b * 100
         expected = float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert math.isclose(value, expected, abs_tol=1e-9), (n, b, x, value, expected)
+
+
+json_values = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+              st.floats(allow_nan=True, allow_infinity=False), st.text(max_size=8)),
+    lambda children: st.one_of(st.lists(children, max_size=3),
+                               st.dictionaries(st.text(max_size=5), children, max_size=3)),
+    max_leaves=8)
+objects = st.dictionaries(st.text(max_size=6), json_values, max_size=4).map(json.dumps)
+# Made-up payloads for the test: whole objects, cut-off objects and other JSON values.
+payloads = st.one_of(
+    objects,
+    st.tuples(objects, st.integers(0, 40)).map(lambda p: p[0][: max(len(p[0]) - p[1], 0)]),
+    json_values.map(json.dumps),
+    st.text(max_size=12))
+
+
+@SETTINGS
+@given(st.lists(payloads, min_size=50, max_size=150))
+def test_json_object_check_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = [r[0] for r in df.select(jsontext.is_json_object(F.col("t"))).collect()]
+    assert got == [model.json_object(t) is not None for t in texts]
