@@ -94,3 +94,12 @@ def test_json_object_check_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r[0] for r in df.select(jsontext.is_json_object(F.col("t"))).collect()]
     assert got == [model.json_object(t) is not None for t in texts]
+
+
+@SETTINGS
+@given(st.lists(st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2099, 12, 31)),
+                min_size=50, max_size=200))
+def test_iso_text_matches_python_isoformat(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "t TIMESTAMP_NTZ")
+    got = [r[0] for r in df.select(times.iso_text(F.col("t"))).collect()]
+    assert got == [v.isoformat() for v in values]
