@@ -268,3 +268,14 @@ def test_price_and_time_columns_follow_the_frame(spark):
     with pytest.raises(ValueError):
         dashboard.time_column(quotes.select("symbol"))
     assert dashboard.symbol_filter(quotes.drop("symbol"), "AAPL").count() == 1
+
+
+def test_price_numbers_and_texts(spark):
+    df = rows.polls(spark, (1, "A", None, None, 200, '{"price":1e2}'),
+                    (2, "A", None, None, 200, '{"price":"1e2"}'),
+                    (3, "A", None, None, 200, '{"price":"NaN"}'),
+                    (4, "A", None, None, 200, '{"price":NaN}'),
+                    (5, "A", None, None, 200, '{"price":"12.50"}'),
+                    (6, "A", None, None, 200, '{"price":-3}'))
+    out = {r.poll_id: r.close for r in polls.price_quote_normalize(df).collect()}
+    assert out == {1: 100.0, 5: 12.5, 6: -3.0}
