@@ -131,7 +131,7 @@ def outcome(r):
     if "Note" in obj:
         return "rate_limited"
     series = obj.get(SERIES_KEYS.get(r["series"], ""))
-    if not isinstance(series, dict) or not series:
+    if series is None or series == {}:
         return "empty"
     return "ok"
 
@@ -210,12 +210,10 @@ def distinct_records(base):
     return seen
 
 
-def text_field(v):
+def text_field(name, v):
     if isinstance(v, str):
         return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
+    if name == "timestamp" and isinstance(v, int) and not isinstance(v, bool):
         return str(v)
     return None
 
@@ -238,7 +236,7 @@ def envelope_decode(base):
             continue
         ms = int(r["timestamp"].timestamp() * 1000)
         key = r["key"].decode("utf-8") if r["key"] is not None else None
-        fields = {k: text_field(obj.get(k)) for k in MESSAGE_TEXT}
+        fields = {k: text_field(k, obj.get(k)) for k in MESSAGE_TEXT}
         fields.update({k: num(obj.get(k)) for k in MESSAGE_NUMBERS})
         out.append((topic, part, off, key, ms, fields["symbol"], fields["timestamp"], fields["date"],
                     fields["open"], fields["high"], fields["low"], fields["close"], fields["volume"],

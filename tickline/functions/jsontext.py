@@ -5,32 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PROBE = "`__probe` STRING, `_corrupt_record` STRING"
-_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-         "allowNonNumericNumbers": "true"}
+_STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_NUMBER_KINDS = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)"
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses in full as one JSON object.
 
-    ``NaN`` and ``Infinity`` count as numbers. The text must open with ``{``
-    and end with ``}`` (cheap checks, done first), and the parser must
-    tokenise the whole object without error: malformed or truncated input
-    fills the corrupt-record field. The text is parsed once.
+    The text is read as the only element of an array, so anything after the
+    object makes the array malformed or longer. ``NaN`` and ``Infinity`` count
+    as numbers.
     """
-    probe = F.from_json(text, _PROBE, _OPTS)
-    return F.coalesce(
-        text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & probe["_corrupt_record"].isNull(),
-        F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRUCT<`__probe`: STRING>>", _STRICT)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(items) == 1) & F.get(items, 0).isNotNull(), F.lit(False))
 
 
-def fields(text: Column, ddl: str) -> Column:
+def fields(text: Column, ddl: str, digits: tuple[str, ...] = ()) -> Column:
     """Parse ``text`` into a struct of the named fields, matched case-sensitively.
 
-    A field that is missing or holds a value of the wrong kind is null; the
-    other fields keep their values. Text fields receive numbers as digits.
+    ``ddl`` lists STRING and DOUBLE fields. A field that is missing or holds a
+    value of another kind is null; the others keep their values. The text
+    fields in ``digits`` also take numbers, as their digits. A field listed as
+    both kinds gives its text as ``name`` and its number as ``name_number``.
     """
-    return F.from_json(text, ddl, {"allowNonNumericNumbers": "true"})
+    names = [tuple(f.split()) for f in ddl.split(",")]
+    both = {n for n, kind in names if kind == "STRING"} & {n for n, kind in names if kind == "DOUBLE"}
+    parsed = F.from_json(text, ", ".join(f"`{n}` VARIANT" for n in dict(names)), _STRICT)
+
+    def typed(value: Column) -> Column:
+        out = []
+        for name, kind in names:
+            field = value[name]
+            held = F.schema_of_variant(field)
+            number = held.rlike(_NUMBER_KINDS)
+            wanted = number if kind == "DOUBLE" else (held == "STRING") | number if name in digits else held == "STRING"
+            out.append(F.when(wanted, F.try_variant_get(field, "$", kind.lower()))
+                       .alias(f"{name}_number" if name in both and kind == "DOUBLE" else name))
+        return F.struct(*out)
+
+    # transform names the parsed value, so that the text is parsed once
+    return F.get(F.transform(F.array(parsed), typed), 0)
 
 
 def top_level(text: Column) -> Column:
@@ -39,5 +53,10 @@ def top_level(text: Column) -> Column:
 
 
 def encode(*cols: Column) -> Column:
-    """Encode columns as one JSON object, keeping null fields as ``null``."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    """Encode columns as one JSON object, keeping null fields as ``null``.
+
+    Spark writes a number that is not finite as text; it becomes a bare number
+    again. Quotes inside text are escaped, so only whole fields can match.
+    """
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'"(open|high|low|close|current_price|threshold)":"(NaN|-?Infinity)"', r'"$1":$2')

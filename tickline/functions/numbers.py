@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal notation: optional sign, digits with an optional fraction.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DIGITS = r"^[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def decimal_text(text: Column) -> Column:

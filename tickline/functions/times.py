@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as an ISO date-time: date, 'T' or space, time, optional fraction.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS = r"^[0-9]+$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS = r"^[0-9]+\z"
+# The last second that a timestamp (64-bit microseconds) can hold.
+MAX_SECONDS = 9_223_372_036_854
 
 
 def epoch() -> Column:
@@ -27,9 +29,12 @@ def iso_time(text: Column) -> Column:
 
 
 def epoch_seconds_time(text: Column) -> Column:
-    """Digits-only text as that many seconds after 1970-01-01 00:00:00 UTC."""
-    return F.when(text.rlike(DIGITS),
-                  F.timestamp_add("SECOND", text.try_cast("bigint"), epoch()))
+    """Digits-only text as that many seconds after 1970-01-01 00:00:00 UTC.
+
+    Null for more seconds than a timestamp can hold, such as a time in microseconds.
+    """
+    seconds = F.when(text.rlike(DIGITS), text.try_cast("bigint"))
+    return F.timestamp_add("SECOND", F.when(seconds <= MAX_SECONDS - 1, seconds), epoch())
 
 
 def date_midnight(text: Column) -> Column:

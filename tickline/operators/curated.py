@@ -143,19 +143,30 @@ def table_location(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_partitions(rows: DataFrame, path: str) -> None:
-    """Replace exactly the arrival days present in ``rows``; create the table if absent.
+def clustered(rows: DataFrame) -> DataFrame:
+    """Rows dealt by arrival day and ordered by symbol and event time within each file.
 
-    Rows are clustered by symbol and event time inside each file so that Parquet
-    min/max statistics let symbol and time filters skip row groups.
+    Each day goes to as few tasks as its size needs, so a day has few files, and
+    their min/max statistics let symbol and time filters skip row groups.
     """
-    (rows.sortWithinPartitions("symbol", "timestamp")
-     .write.mode("overwrite")
+    return rows.hint("rebalance", *PARTITION_COLUMNS) \
+        .sortWithinPartitions(*PARTITION_COLUMNS, "symbol", "timestamp")
+
+
+def write_partitions(rows: DataFrame, path: str) -> None:
+    """Replace exactly the arrival days present in ``rows``; create the table if absent."""
+    (clustered(rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
      .parquet(path))
 
 
+def write_day(rows: DataFrame, path: str, day: dt.date) -> None:
+    """Replace one arrival day by ``rows``, all of that day; without rows the day is emptied."""
+    (rows.sortWithinPartitions("symbol", "timestamp").drop(*PARTITION_COLUMNS).write.mode("overwrite")
+     .parquet(f"{path}/year={day.year}/month={day.month}/day={day.day}"))
+
+
 def read_curated(spark: SparkSession, root: str, table: str) -> DataFrame:
     schema = schemas.STOCK_DATA if table == QUOTE_TABLE else schemas.STOCK_ALERTS
     path = table_location(root, table)
@@ -184,11 +195,11 @@ def register_tables(spark: SparkSession, root: str, database: str | None = None)
 STATUS_SCHEMA = "table_name STRING, day DATE, status STRING, rows_loaded BIGINT, rows_rejected BIGINT"
 
 
-def _load_one(flagged: DataFrame, typer, path: str, name: str) -> tuple[str, int, int]:
+def _load_one(flagged: DataFrame, typer, path: str, name: str, day: dt.date) -> tuple[str, int, int]:
     obs = Observation(f"{name}_{os.urandom(4).hex()}")
     observed = flagged.observe(obs, F.count(F.lit(1)).alias("records"),
                                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
-    write_partitions(typer(observed.where(F.col("reject_reason").isNull())), path)
+    write_day(typer(observed.where(F.col("reject_reason").isNull())), path, day)
     metrics = obs.get
     records, rejected = int(metrics["records"]), int(metrics["rejected"])
     return ("empty" if records == 0 else "loaded"), records - rejected, rejected
@@ -207,7 +218,7 @@ def load_day(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataFrame,
                                     (ALERT_TABLE, raw_alerts, flag_alerts, type_alerts)):
         try:
             status, loaded, rejected = _load_one(
-                flag(raw.where(day_filter(day))), typer, table_location(root, table), table)
+                flag(raw.where(day_filter(day))), typer, table_location(root, table), table, day)
         except Exception:
             log.exception("loading %s for %s failed", table, day)
             status, loaded, rejected = "failed", 0, 0
@@ -219,54 +230,63 @@ BACKFILL_SCHEMA = ("day DATE, quotes_status STRING, alerts_status STRING, quotes
                    "alerts_rows BIGINT, succeeded BOOLEAN")
 
 
+def _load_range(spark: SparkSession, raw: DataFrame, flag, typer, path: str, schema: str,
+                start: dt.date, end: dt.date) -> list[dt.date]:
+    """Load a range of days in one write; returns the days that fail.
+
+    A range that fails is split in two until only the failing days are left.
+    Days that held rows before and get none now are emptied.
+    """
+    try:
+        rows = flag(raw.where(range_filter(start, end))).where(F.col("reject_reason").isNull())
+        before = {r[0] for r in _days(_read_or_empty(spark, path, schema), start, end).collect()}
+        write_partitions(typer(rows), path)
+        if before:
+            for day in before - {r[0] for r in _days(rows, start, end).collect()}:
+                write_day(typer(rows.limit(0)), path, day)
+        return []
+    except Exception:
+        log.exception("loading %s for %s to %s failed", path, start, end)
+    if start == end:
+        return [start]
+    middle = start + (end - start) // 2
+    return [*_load_range(spark, raw, flag, typer, path, schema, start, middle),
+            *_load_range(spark, raw, flag, typer, path, schema, middle + dt.timedelta(days=1), end)]
+
+
+def _days(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    return rows.where(range_filter(start, end)).select(F.make_date("year", "month", "day").alias("day")).distinct()
+
+
 def backfill_range(spark: SparkSession, raw_quotes: DataFrame, raw_alerts: DataFrame,
                    start: dt.date, end: dt.date, root: str) -> DataFrame:
     """Load every arrival day from ``start`` to ``end`` inclusive into both tables.
 
-    One partition-pruned scan and one dynamic-overwrite write per table cover
-    the whole range. Returns one row per day of the range, days without raw
-    rows included ('empty', 0 rows, succeeded).
+    One partition-pruned scan and one write per table cover the range; only a
+    failing range is loaded again in parts. Returns one row per day of the
+    range, days without raw rows included ('empty', 0 rows, succeeded). Rows are
+    counted in the written tables; of the raw zone only the day columns are read again.
     """
     if start > end:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
-    reason_of = {QUOTE_TABLE: quote_reject_reason(), ALERT_TABLE: alert_reject_reason()}
-    per_table = {}
-    for table, raw, flag, typer in ((QUOTE_TABLE, raw_quotes, flag_quotes, type_quotes),
-                                    (ALERT_TABLE, raw_alerts, flag_alerts, type_alerts)):
-        flagged = flag(raw.where(range_filter(start, end)))
-        try:
-            write_partitions(typer(flagged.where(F.col("reject_reason").isNull())),
-                             table_location(root, table))
-            failed = False
-        except Exception:
-            log.exception("loading %s for %s to %s failed", table, start, end)
-            failed = True
-        keyed = distinct_records(raw.where(range_filter(start, end)).select(
-            *schemas.RAW_KEY, *PARTITION_COLUMNS, reason_of[table].alias("reject_reason")))
-        counts = (keyed.groupBy(F.make_date("year", "month", "day").alias("day"))
-                  .agg(F.count(F.lit(1)).alias("records"),
-                       F.count_if(F.col("reject_reason").isNull()).alias("loadable")))
-        per_table[table] = (counts, failed)
-
-    def status_of(table: str, prefix: str) -> DataFrame:
-        counts, failed = per_table[table]
-        status = (F.lit("failed") if failed else
-                  F.when(F.coalesce(F.col("records"), F.lit(0)) == 0, "empty").otherwise("loaded"))
-        rows = F.lit(0).cast("bigint") if failed else F.coalesce(F.col("loadable"), F.lit(0))
-        # At most one row per day of the range: a proven small side.
-        return (days.join(F.broadcast(counts), "day", "left")
-                .select("day", status.alias(f"{prefix}_status"), rows.alias(f"{prefix}_rows")))
-
-    report = status_of(QUOTE_TABLE, "quotes").join(status_of(ALERT_TABLE, "alerts"), "day")
+    report = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    for prefix, table, raw, flag, typer, schema in (
+            ("quotes", QUOTE_TABLE, raw_quotes, flag_quotes, type_quotes, schemas.STOCK_DATA),
+            ("alerts", ALERT_TABLE, raw_alerts, flag_alerts, type_alerts, schemas.STOCK_ALERTS)):
+        path = table_location(root, table)
+        failed = _load_range(spark, raw, flag, typer, path, schema, start, end)
+        is_failed = F.col("day").isin(failed) if failed else F.lit(False)
+        present = _days(raw.select(*PARTITION_COLUMNS), start, end).withColumn("present", F.lit(True))
+        loaded = _read_or_empty(spark, path, schema).where(range_filter(start, end)) \
+            .groupBy(F.make_date("year", "month", "day").alias("day")).agg(F.count(F.lit(1)).alias("loaded"))
+        # At most one row per day of the range on either side.
+        report = report.join(F.broadcast(present), "day", "left").join(F.broadcast(loaded), "day", "left") \
+            .withColumns({f"{prefix}_status": F.when(is_failed, "failed").when(F.col("present"), "loaded").otherwise("empty"),
+                          f"{prefix}_rows": F.when(is_failed, 0).otherwise(F.coalesce("loaded", F.lit(0))).cast("bigint")}) \
+            .drop("present", "loaded")
     return report.select(
         "day", "quotes_status", "alerts_status", "quotes_rows", "alerts_rows",
-        ((F.col("quotes_status") != "failed") & (F.col("alerts_status") != "failed"))
-        .alias("succeeded"))
-
-
-# Above this many arrival days in one merge input, the table is compared whole.
-MAX_PRUNED_DAYS = 1000
+        ((F.col("quotes_status") != "failed") & (F.col("alerts_status") != "failed")).alias("succeeded"))
 
 
 def merge_quotes(spark: SparkSession, table_path: str, raw_quotes: DataFrame) -> DataFrame:
@@ -285,34 +305,26 @@ def _merge(spark: SparkSession, table_path: str, raw: DataFrame, incoming: DataF
 
     Records already in the table keep every value (``loaded_at`` included); new
     records are appended into their arrival-day partitions. A record's arrival
-    day is part of its identity, so only the table's partitions for the days
-    present in the input are read and compared: the anti-join never scans the
+    day is part of its identity, so only the table's partitions from the
+    first to the last day of the input are read and compared: the anti-join never scans the
     whole table for an incremental merge. Merging the same input again appends
     nothing.
     """
     existing = _read_or_empty(spark, table_path, schema)
-    days = [tuple(r) for r in raw.select(*PARTITION_COLUMNS).distinct()
-            .limit(MAX_PRUNED_DAYS + 1).collect()]
-    if len(days) <= MAX_PRUNED_DAYS:
-        existing = existing.where(_day_set(days))
+    arrival = F.make_date("year", "month", "day")
+    first, last = raw.agg(F.min(arrival), F.max(arrival)).first()
+    existing = existing.where(range_filter(first, last)) if first else existing.limit(0)
     key = schemas.RAW_KEY + PARTITION_COLUMNS
     new_rows = incoming.join(existing.select(*key), key, "left_anti")
-    (new_rows.sortWithinPartitions("symbol", "timestamp")
-     .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path))
+    clustered(new_rows).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table_path)
     return spark.read.schema(schema).parquet(table_path)
 
 
-def _day_set(days: list[tuple]) -> Column:
-    """A predicate on the partition columns matching exactly the given (y, m, d) days."""
-    condition = F.lit(False)
-    for y, m, d in days:
-        condition = condition | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    return condition
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The typed table at ``path``, or an empty one when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

@@ -17,8 +17,7 @@ from tickline.operators.select import select_where
 QUOTE_COLUMNS = ["poll_id", "symbol", "timestamp", "open", "high", "low", "close", "volume", "source"]
 
 FULL_QUOTE_FIELDS = "o DOUBLE, h DOUBLE, l DOUBLE, c DOUBLE, v DOUBLE"
-PRICE_FIELDS = "price STRING"
-PRICE_NUMBER = "price DOUBLE"
+PRICE_FIELDS = "price STRING, price DOUBLE"
 
 
 def _records(polls: DataFrame) -> DataFrame:
@@ -30,17 +29,15 @@ def _records(polls: DataFrame) -> DataFrame:
         jsontext.fields(F.col("primary_body"), FULL_QUOTE_FIELDS).alias("q"),
         F.coalesce((F.col("fallback_status") == 200) & jsontext.is_json_object(F.col("fallback_body")),
                    F.lit(False)).alias("fallback_ok"),
-        jsontext.fields(F.col("fallback_body"), PRICE_FIELDS)["price"].alias("price_text"),
-        jsontext.fields(F.col("fallback_body"), PRICE_NUMBER)["price"].alias("price_number"))
+        jsontext.fields(F.col("fallback_body"), PRICE_FIELDS).alias("p"))
     q = F.col("q")
     primary = F.when(F.col("primary_ok") & q["c"].isNotNull(), F.struct(
         q["o"].alias("open"), q["h"].alias("high"), q["l"].alias("low"), q["c"].alias("close"),
         numbers.truncated(q["v"]).alias("volume"), F.lit(schemas.SOURCE_FULL_QUOTE).alias("source")))
     # A JSON number counts when finite; text must read in full as a decimal number.
-    number = F.col("price_number")
-    price = F.when(number.isNotNull() & ~F.isnan(number) & (F.abs(number) != float("inf"))
-                   & ~F.col("price_text").rlike("^[-+]?(NaN|Infinity|INF)$"), number) \
-        .otherwise(numbers.decimal_text(F.col("price_text")))
+    number = F.col("p.price_number")
+    price = F.when(number.isNotNull() & ~F.isnan(number) & (F.abs(number) != float("inf")), number) \
+        .otherwise(numbers.decimal_text(F.col("p.price")))
     null_double = F.lit(None).cast("double")
     fallback = F.when(F.col("fallback_ok") & price.isNotNull(), F.struct(
         null_double.alias("open"), null_double.alias("high"), null_double.alias("low"),

@@ -164,3 +164,14 @@ def register_views(spark: SparkSession, quotes: DataFrame, alerts: DataFrame,
     daily_summary(quotes).createOrReplaceTempView(VIEW_NAMES["summary"])
     recent_alerts(alerts, as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), days) \
         .createOrReplaceTempView(VIEW_NAMES["alerts"])
+
+
+# Per symbol of the latest prices: its day's summary and its recent alerts.
+MARKET_REPORT = """
+SELECT l.symbol, l.timestamp, l.current_price, d.trade_date, d.day_high, d.day_low, d.total_volume,
+       d.data_points, coalesce(a.alert_count, 0) AS alert_count, a.last_alert_at
+FROM latest_stock_prices l
+LEFT JOIN daily_stock_summary d ON l.symbol <=> d.symbol AND CAST(l.timestamp AS DATE) <=> d.trade_date
+LEFT JOIN (SELECT symbol, count(*) AS alert_count, max(timestamp) AS last_alert_at
+           FROM recent_alerts GROUP BY symbol) a ON l.symbol <=> a.symbol
+"""

@@ -44,7 +44,6 @@ def _raw_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    # Broker jobs remove exported copies first; that shuffle already spreads the parsing.
     return broker.read_records(spark, tables.table_path(base, "broker_messages"))
 
 
@@ -53,11 +52,11 @@ def _rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _polls(spark: SparkSession, base: str) -> DataFrame:
-    return tables.spread(tables.read_table(spark, base, "quote_polls"))
+    return tables.read_table(spark, base, "quote_polls")
 
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
-    return tables.spread(tables.read_table(spark, base, "series_responses"))
+    return tables.read_table(spark, base, "series_responses")
 
 
 def _quote_rows(spark: SparkSession, base: str, columns: list[str] | None = None,
@@ -168,8 +167,20 @@ def symbol_list(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Dashboard numbers and display texts for every symbol."""
-    return dashboard.dashboard_snapshot(_raw_quotes(spark, base), _raw_alerts(spark, base))
+    """Write the dashboard's alert list, price series and symbol list; return its numbers per symbol."""
+    quotes, alerts_ = _raw_quotes(spark, base), _raw_alerts(spark, base)
+    root = fresh_dir(spark, "dashboard")
+    dashboard.alert_feed(alerts_).write.parquet(f"{root}/alert_feed")
+    dashboard.price_series(quotes).write.parquet(f"{root}/price_series")
+    dashboard.symbol_list(quotes).write.parquet(f"{root}/symbol_list")
+    dashboard.dashboard_snapshot(quotes, alerts_).write.parquet(f"{root}/metrics")
+    return spark.read.parquet(f"{root}/metrics")
+
+
+def alert_price_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Write the series of alerted prices; return first and last price and change per symbol."""
+    dashboard.alert_price_series(_raw_alerts(spark, base)).write.parquet(f"{fresh_dir(spark, 'dashboard')}/alert_series")
+    return dashboard.alert_price_metrics(_raw_alerts(spark, base))
 
 
 # Rules and alerts -----------------------------------------------------------
@@ -334,6 +345,23 @@ def series_health_report(spark: SparkSession, base: str) -> DataFrame:
     return series.series_health_report(_responses(spark, base))
 
 
+def bar_history_build(spark: SparkSession, base: str) -> DataFrame:
+    """Write the consolidated daily bar history of all symbols and return it."""
+    path = fresh_dir(spark, "bar_history")
+    series.bar_history(_responses(spark, base)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def warehouse_market_report(spark: SparkSession, base: str, as_of: dt.datetime = ALERTS_AS_OF) -> DataFrame:
+    """Load both typed tables, put the three views over them and answer a report per symbol in SQL."""
+    root = fresh_dir(spark, "warehouse")
+    for table, rows in ((curated.QUOTE_TABLE, _quote_rows(spark, base)), (curated.ALERT_TABLE, _alert_rows(spark, base))):
+        curated.write_partitions(rows, curated.table_location(root, table))
+        curated.read_curated(spark, root, table).createOrReplaceTempView(table)
+    views.register_views(spark, spark.table(curated.QUOTE_TABLE), spark.table(curated.ALERT_TABLE), as_of, ALERT_DAYS)
+    return spark.sql(views.MARKET_REPORT)
+
+
 # Publishing -----------------------------------------------------------------
 
 def live_quote_publish(spark: SparkSession, base: str) -> DataFrame:

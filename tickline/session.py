@@ -39,7 +39,8 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which names storage every
     executor can reach. Only when the session has none (a local run or a test)
-    is a private temporary folder created and installed as the checkpoint dir.
+    is a private temporary folder created and installed as the checkpoint dir;
+    a cluster without one gets an error, as executors cannot share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
             root = None
     if root:
         return root.rstrip("/")
+    if not spark.conf.get("spark.master", "").startswith("local") or "cluster" in spark.conf.get("spark.master", ""):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="tickline-")
     try:
         spark.sparkContext.setCheckpointDir(root)

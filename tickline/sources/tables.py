@@ -74,8 +74,7 @@ def range_filter(start: dt.date, end: dt.date):
     return arrival.between(F.lit(start), F.lit(end))
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None,
-                     within: str | None = None, time_column: str | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per broker position: copies of a record written twice are dropped.
 
     Copies of a record are identical in every column, so on a batch a row-level
@@ -83,31 +82,8 @@ def distinct_records(df: DataFrame, key: list[str] | None = None,
     executor (``dropDuplicates`` on the key would plan a sort-based aggregate).
     The shuffle is hashed over whole rows, which spreads evenly even when one
     symbol holds a large share of them. A stream keeps only the key in its
-    deduplication state, for the life of the query; with ``within`` (a delay
-    such as ``"1 day"``) and ``time_column`` (a ``TIMESTAMP`` column such as
-    the broker time) it forgets keys once the watermark passes them, bounding
-    the state for copies that arrive close together. Records whose time is
-    already behind the watermark are then dropped as late, so use it only
-    where that time arrives in order (a broker's own timestamps).
+    deduplication state, for the life of the query.
     """
     if df.isStreaming:
-        if within:
-            return df.withWatermark(time_column, within).dropDuplicatesWithinWatermark(
-                key or schemas.RAW_KEY)
         return df.dropDuplicates(key or schemas.RAW_KEY)
     return df.distinct()
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than there are cores.
-
-    Per-row parsing of JSON bodies is CPU-heavy; a small table stored as one
-    row group would otherwise be parsed by a single task. Large inputs already
-    arrive in many splits and are returned unchanged, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD API
-        return df
-    return df.repartition(cores) if splits < cores else df

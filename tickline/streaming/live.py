@@ -14,7 +14,7 @@ from tickline import schemas
 from tickline.functions import jsontext, times
 from tickline.operators import curated, dashboard, views
 from tickline.operators.alerts import alert_threshold, alert_type, rules_side
-from tickline.operators.envelope import decode_envelope
+from tickline.operators.envelope import decode_with_rejects
 from tickline.operators.publish import message_key, publish, quote_messages
 from tickline.sources.tables import distinct_records
 from tickline.streaming.common import start_snapshots, with_trigger
@@ -72,15 +72,17 @@ def batch_totals(query: StreamingQuery, name: str = "arrived") -> list[tuple[int
 
 def price_alert_stream(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Alerts from the quote topic against a fixed rule table (a stream-static join)."""
-    quotes = decode_envelope(records.where(F.col("topic") == schemas.QUOTES_TOPIC))
+    quotes = decode_with_rejects(records.where(F.col("topic") == schemas.QUOTES_TOPIC), copies=False)[0]
     kind = alert_type(F.col("close"), F.col("rule_low"), F.col("rule_high"))
-    return (quotes.join(rules_side(rules), "symbol")
-            .withColumn("alert_type", kind).where(F.col("alert_type").isNotNull())
-            .select("partition", "offset", "symbol", "alert_type",
+    alerts = (quotes.join(rules_side(rules), "symbol")
+              .withColumn("alert_type", kind).where(F.col("alert_type").isNotNull())
+              .select("partition", "offset", "symbol", "alert_type",
                     F.col("close").alias("current_price"),
                     alert_threshold(F.col("alert_type"), F.col("rule_low"), F.col("rule_high"))
                     .alias("threshold"),
                     times.iso_time(F.col("processed_at")).alias("timestamp")))
+    # Only alerts are remembered, not all quotes.
+    return distinct_records(alerts, ["partition", "offset"])
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
