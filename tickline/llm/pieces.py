@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,7 +201,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts; a null text has none."""
-        texts = pa.compute.replace_substring(texts.cast(pa.string()), MARK, " ")
+        texts = pc.replace_substring(texts.cast(pa.string()), MARK, " ")
         cuts = cut(texts, lambda c: (c == SPACE) & (np.append(SPACE, c[:-1]) != SPACE), b" " * self.prefix)
         data, at = joined(self.recent.results(cuts.distinct.to_pylist(), self._words), cuts)
         return pa.ListArray.from_arrays(pa.array(np.array(at) // 4, pa.int32()),
