@@ -28,7 +28,7 @@ def _named(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """``at`` (the word's number from 0) and ``hash`` (32 bits) of all closed syncmers of a text.
+    """``at`` (the word's number from 0) and ``hash`` (31 bits) of all closed syncmers of a text.
 
     A text of fewer than ``K`` words is one anchor, an empty one has none.
     """
@@ -43,9 +43,9 @@ def anchors(text: Column) -> Column:
 
         covering = sorted({*range(0, inner, S), inner - 1})
         return F.transform(F.filter(F.sequence(F.lit(0), F.size(h) - inner), keep), lambda i: F.struct(
-            i.alias("at"), F.shiftrightunsigned(F.xxhash64(*(F.get(h, i + k) for k in covering)), 32).alias("hash")))
+            i.alias("at"), F.shiftrightunsigned(F.xxhash64(*(F.get(h, i + k) for k in covering)), 33).alias("hash")))
 
-    whole = F.array(F.struct(F.lit(0).alias("at"), F.shiftrightunsigned(F.xxhash64(text), 32).alias("hash")))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.shiftrightunsigned(F.xxhash64(text), 33).alias("hash")))
     return _named(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda words: F.when(
         F.size(words) >= K, _named(hashes(words), chosen)).when(F.length(text) > 0, whole)
         .otherwise(F.array().cast("array<struct<at:int,hash:bigint>>")))
@@ -69,19 +69,19 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def following(keys: DataFrame) -> DataFrame:
-    """Each distinct ``doc`` (a struct that begins with the id) and the ``next`` one in ascending order.
+    """Each distinct row of ``keys`` with the ``next`` ``doc`` (a struct that begins with the id) in ascending order.
 
     The first follows the last. Only ids are moved: they are dealt by range, ordered within each
     range, and the ranges are linked by their first ids.
     """
-    dealt = save(keys.select("doc").distinct().repartitionByRange("doc").withColumn("part", F.spark_partition_id()), "order")
+    dealt = save(keys.distinct().repartitionByRange("doc").withColumn("part", F.spark_partition_id()), "order")
     firsts = dealt.groupBy("part").agg(F.min("doc").alias("first"))
     # One row for each range.
     every = Window.orderBy("part")
     firsts = firsts.select("part", F.coalesce(F.lead("first").over(every), F.first("first").over(
         every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("after"))
     return dealt.withColumn("next", F.lead("doc").over(Window.partitionBy("part").orderBy("doc"))) \
-        .join(F.broadcast(firsts), "part").select("doc", F.coalesce("next", "after").alias("next"))
+        .join(F.broadcast(firsts), "part").select(*keys.columns, F.coalesce("next", "after").alias("next"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -92,21 +92,23 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ordered by a hash of their texts; exact copies of a row share one place.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).withColumn("doc", F.struct("doc_id", F.xxhash64("text").alias("text")))
-    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    links = save(following(rows), "links")
-    sizes = rows.select("doc", half.alias("half")).distinct()
-    wanted = links.join(sizes, "doc").select(F.col("doc").alias("before"), F.col("next").alias("doc"), "half")
-    heads = rows.dropDuplicates(["doc"]).select("doc", "text").join(wanted, "doc") \
-        .select(F.col("before").alias("doc"), F.col("doc").alias("next"), F.substring("text", F.lit(1), F.col("half")).alias("head"))
-    edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")), F.col("head"))
-    both = rows.join(heads, "doc").withColumn("edited", edited).select(
-        "doc_id", "doc", "next", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(anchors(F.col("text"))).alias("own"), fingerprint(anchors(F.col("edited"))).alias("changed"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    links = save(following(rows.select("doc", half.alias("half"))), "links")
+    wanted = links.select(F.col("doc").alias("before"), F.col("next").alias("doc"), "half")
+    # What a document gives to the one before it: its start and its fingerprint.
+    given = rows.join(wanted, "doc").select(
+        F.col("before").alias("doc"), F.substring("text", F.lit(1), F.col("half")).alias("head"),
+        fingerprint(anchors(F.col("text"))).cast("array<int>").alias("other")).dropDuplicates(["doc"])
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.col("head"))
+    both = rows.join(given, "doc").select(
+        F.col("doc.doc_id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),
+        fingerprint(anchors(F.col("text"))).cast("array<int>").alias("own"), "other")
+    both = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "other",
+                       fingerprint(anchors(F.col("edited"))).cast("array<int>").alias("changed"))
+    # Stored, so that the expressions below read each fingerprint instead of computing it again.
     both = save(both, "fingerprints")
-    nexts = both.select(F.col("doc").alias("next"), F.col("own").alias("other")).dropDuplicates(["next"])
-    return both.join(nexts, "next").select(
+    return both.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("other")).alias("near_next"))
