@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -63,25 +64,28 @@ class SegmentEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.in_segments = self.tokenizer.normalizer is None and isinstance(
             self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
         self.letters = _byte_letters() if self.in_segments else {}
-        self.recent = Recent()
+        self.recent, self.recent_pieces = Recent(), Recent()
 
-    def _ids(self, piece: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], self.dtype).tobytes()
+    def _tokenize(self, piece: str) -> bytes:
+        return array(self.code, [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
-    def _segment(self, segment: bytes) -> bytes:
-        """The ids of one segment. Letters and the punctuation after them are always cut apart."""
-        word = segment.rstrip(_PUNCTUATION)
-        if segment[:1] == b" " and word[1:].decode().isalpha():
-            pieces = [word, segment[len(word):]] if word != segment else [word]
-            return b"".join(self.recent.results(pieces, self._known_pieces))
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(segment.decode())
-        return b"".join(self._ids(piece) for piece, _ in split)
+    def _pieces(self, pieces: list[bytes]) -> list[bytes]:
+        return [self._tokenize(p.decode("latin-1").translate(self.letters)) for p in pieces]
 
-    def _known_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        return [self._ids("".join(map(self.letters.__getitem__, p))) for p in pieces]
+    def _segments(self, segments: list[bytes]) -> list[bytes]:
+        """The ids of each segment. Letters and the punctuation after them are always cut apart."""
+        words = [s.rstrip(_PUNCTUATION) for s in segments]
+        plain = [w[:1] == b" " and w[1:].decode().isalpha() for w in words]
+        pieces = list({p for s, w, ok in zip(segments, words, plain) if ok for p in (w, s[len(w):]) if p})
+        known = dict(zip(pieces, self.recent_pieces.results(pieces, self._pieces)))
+        known[b""] = b""
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return [known[w] + known[s[len(w):]] if ok else b"".join(self._tokenize(p) for p, _ in split(s.decode()))
+                for s, w, ok in zip(segments, words, plain)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of whole texts as bytes of ``dtype``."""
@@ -89,7 +93,7 @@ class SegmentEncoder:
             found = self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
             return [np.array(x.ids, self.dtype).tobytes() for x in found]
         cuts = cut(texts, _before_words)
-        ids = self.recent.results(cuts.distinct.to_pylist(), lambda new: [self._segment(s) for s in new])
+        ids = self.recent.results(cuts.distinct.to_pylist(), self._segments)
         data, at = joined(ids, cuts)
         return [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:])]
 
