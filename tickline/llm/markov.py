@@ -137,8 +137,9 @@ class Model:
                     start += both.sum(0)
                 forward[t, :n] = both  # from here on the state probabilities
             held = np.arange(sizes[0])[:, None] < sizes
+            seen, states = symbols[held], np.ascontiguousarray(forward[held].T)
             for s in range(STATES):
-                emit[:, s] += np.bincount(symbols[held], forward[held][:, s], len(emit))
+                emit[:, s] += np.bincount(seen, states[s], len(emit))
         return start, step, emit
 
     def updated(self, start: np.ndarray, step: np.ndarray, emit: np.ndarray) -> Model:
