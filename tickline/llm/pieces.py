@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.common import prepare_workers
-from tickline.llm.segments import SPACE, Recent, cut, joined
+from tickline.llm.segments import SPACE, Recent, cut, joined, listed
 
 MARK = "▁"  # the library's sign for a space
 UNIGRAM, BPE = 1, 2
@@ -202,8 +202,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts; a null text has none."""
         texts = pc.replace_substring(texts.cast(pa.string()), MARK, " ")
-        cuts = cut(texts, lambda c: (c == SPACE) & (np.append(SPACE, c[:-1]) != SPACE), b" " * self.prefix)
-        data, at = joined(self.recent.results(cuts.distinct.to_pylist(), self._words), cuts)
+        cuts = cut(texts, lambda c, _: (c == SPACE) & (np.append(SPACE, c[:-1]) != SPACE), b" " * self.prefix)
+        data, at = joined(self.recent.results(listed(cuts.distinct), self._words), cuts)
         return pa.ListArray.from_arrays(pa.array(np.array(at) // 4, pa.int32()),
                                         pa.array(np.frombuffer(data, "<i4"), pa.int32()))
 

@@ -20,8 +20,8 @@ class Segments:
     cuts: np.ndarray
 
 
-def cut(texts: pa.Array, begins: Callable[[np.ndarray], np.ndarray], prefix: bytes = b"") -> Segments:
-    """Cut texts (UTF-8, null for empty) where ``begins``, given all bytes, is true.
+def cut(texts: pa.Array, begins: Callable[[np.ndarray, np.ndarray], np.ndarray], prefix: bytes = b"") -> Segments:
+    """Cut texts (UTF-8, null for empty) where ``begins`` is true. It gets all bytes, and whether each ends its text.
 
     ``prefix`` goes before every text that is not empty.
     """
@@ -34,7 +34,9 @@ def cut(texts: pa.Array, begins: Callable[[np.ndarray], np.ndarray], prefix: byt
         full = np.diff(at) > 0
         codes = np.insert(codes, np.repeat(at[:-1][full], len(prefix)), np.tile(np.frombuffer(prefix, np.uint8), full.sum()))
         at = at + np.concatenate(([0], np.cumsum(full) * len(prefix)))
-    start = begins(codes) if len(codes) else np.zeros(0, bool)  # begins gets one byte or more
+    ends = np.zeros(len(codes), bool)
+    ends[at[1:][np.diff(at) > 0] - 1] = True
+    start = begins(codes, ends) if len(codes) else ends  # begins gets one byte or more
     start[at[:-1][np.diff(at) > 0]] = True
     first = np.flatnonzero(start)
     bounds = np.append(first, len(codes)).astype("<i4")
@@ -55,17 +57,24 @@ class Recent:
         """A result for each segment; ``compute`` gives those that aren't known, in order."""
         out = list(map(self.new.get, segments))
         missing = [i for i, x in enumerate(out) if x is None]
-        for i in missing:
-            out[i] = self.old.get(segments[i])
-        unknown = [i for i in missing if out[i] is None]
-        for i, x in zip(unknown, compute([segments[i] for i in unknown]) if unknown else []):
+        names = [segments[i] for i in missing]
+        found = list(map(self.old.get, names))
+        unknown = [k for k, x in enumerate(found) if x is None]
+        for k, x in zip(unknown, compute([names[k] for k in unknown]) if unknown else []):
+            found[k] = x
+        for i, x in zip(missing, found):
             out[i] = x
         if len(self.new) >= self.size:
             self.new, self.old = {}, self.new
-        self.new.update((segments[i], out[i]) for i in missing if len(segments[i]) <= self.longest)
+        self.new.update([(s, x) for s, x in zip(names, found) if len(s) <= self.longest])
         return out
 
 
+def listed(segments: pa.BinaryArray) -> list[bytes]:
+    """The segments as Python objects; by way of numpy this takes a fraction of the time."""
+    return segments.to_numpy(zero_copy_only=False).tolist()
+
+
 def joined(results: list[bytes], segments: Segments) -> tuple[memoryview, list[int]]:
     """The results of all segments one after the other, and where those of each text begin."""
     data = pa.array(results, pa.large_binary()).take(segments.which)

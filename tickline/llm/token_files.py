@@ -15,6 +15,7 @@ writes files under a new name; only those that the manifest names count.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -29,17 +30,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.common import file_system, prepare_workers
-from tickline.llm.segments import SPACE, Recent, cut, joined
+from tickline.llm.segments import SPACE, Recent, cut, joined, listed
 
 NO_ID = -(2 ** 63)
-_PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Kinds of bytes: ASCII letters, digits, punctuation and white space; others are 0.
+LETTER, DIGIT, MARK, BLANK = 1, 2, 3, 4
+_KINDS = np.array([BLANK if b == SPACE or 9 <= b <= 13 else 0 if b < 33 or b > 126 else LETTER if chr(b).isalpha()
+                   else DIGIT if chr(b).isdigit() else MARK for b in range(256)], np.uint8)
 #: ASCII white space and control characters, and first bytes of other white space in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3])
+_LATIN, _TIMES, _DIVIDED, _APOSTROPHE = 0xC3, 0x97, 0xB7, 0x27
+#: One run of letters (ASCII or Latin-1), digits or punctuation, with a space before it or not.
+_ONE_RUN = re.compile(rb" ?(?:(?:[A-Za-z]|\xC3[^\x97\xB7])+|[0-9]+|[!-/:-@\[-`{-~]+)")
 
 
-def _before_words(codes: np.ndarray) -> np.ndarray:
-    """Spaces with a character after them that cannot be white space."""
-    return (codes == SPACE) & ~_MAY_BE_SPACE[np.append(codes[1:], SPACE)]
+def _sure_cuts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where a byte-level pre-tokenizer begins a new piece, whatever else the texts hold.
+
+    It does so between letters, digits and punctuation (but for an apostrophe before letters), at
+    white space after them, and at the last white space before anything visible. Only a space stays with what
+    follows it.
+    """
+    kind = _KINDS[codes]
+    lead = np.flatnonzero(codes[:-1] == _LATIN)
+    lead = lead[(codes[lead + 1] != _TIMES) & (codes[lead + 1] != _DIVIDED)]
+    kind[lead] = kind[lead + 1] = LETTER
+    blank = kind == BLANK
+    before_visible = blank[:-1] & ~_MAY_BE_SPACE[codes[1:]] & ~ends[:-1]
+    start = np.zeros(len(codes), bool)
+    start[:-1] = before_visible
+    start[1:] |= before_visible & (codes[:-1] != SPACE)
+    start[1:] |= (kind[:-1] != kind[1:]) & (kind[:-1] > 0) & (kind[1:] > 0) & ~blank[:-1] & (codes[:-1] != _APOSTROPHE)
+    return start
 
 
 def _byte_letters() -> dict[int, str]:
@@ -53,8 +75,8 @@ def _byte_letters() -> dict[int, str]:
 class SegmentEncoder:
     """Encodes texts with a ``tokenizers`` file, each distinct word of a batch once.
 
-    A byte-level pre-tokenizer always cuts before a space that a word follows, so the segments
-    between such places have the same ids alone as in their text. Other tokenizers get whole texts.
+    Texts are cut only where a byte-level pre-tokenizer always cuts, so the segments have the same
+    ids alone as in their text. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str):
@@ -68,32 +90,31 @@ class SegmentEncoder:
         self.in_segments = self.tokenizer.normalizer is None and isinstance(
             self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
         self.letters = _byte_letters() if self.in_segments else {}
-        self.recent, self.recent_pieces = Recent(), Recent()
+        self.recent = Recent()
 
     def _tokenize(self, piece: str) -> bytes:
         return array(self.code, [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
-    def _pieces(self, pieces: list[bytes]) -> list[bytes]:
-        return [self._tokenize(p.decode("latin-1").translate(self.letters)) for p in pieces]
-
     def _segments(self, segments: list[bytes]) -> list[bytes]:
-        """The ids of each segment. Letters and the punctuation after them are always cut apart."""
-        words = [s.rstrip(_PUNCTUATION) for s in segments]
-        plain = [w[:1] == b" " and w[1:].decode().isalpha() for w in words]
-        pieces = list({p for s, w, ok in zip(segments, words, plain) if ok for p in (w, s[len(w):]) if p})
-        known = dict(zip(pieces, self.recent_pieces.results(pieces, self._pieces)))
-        known[b""] = b""
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        return [known[w] + known[s[len(w):]] if ok else b"".join(self._tokenize(p) for p, _ in split(s.decode()))
-                for s, w, ok in zip(segments, words, plain)]
+        """The ids of each segment."""
+        split, space = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.letters.get(SPACE)
+        out = []
+        for s in segments:
+            if not _ONE_RUN.fullmatch(s):
+                out.append(b"".join([self._tokenize(p) for p, _ in split(s.decode())]))
+            elif s.isascii():
+                out.append(self._tokenize(s.decode().replace(" ", space)))
+            else:
+                out.append(self._tokenize(s.decode("latin-1").translate(self.letters)))
+        return out
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of whole texts as bytes of ``dtype``."""
         if not self.in_segments:
             found = self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
             return [np.array(x.ids, self.dtype).tobytes() for x in found]
-        cuts = cut(texts, _before_words)
-        ids = self.recent.results(cuts.distinct.to_pylist(), self._segments)
+        cuts = cut(texts, _sure_cuts)
+        ids = self.recent.results(listed(cuts.distinct), self._segments)
         data, at = joined(ids, cuts)
         return [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:])]
 
