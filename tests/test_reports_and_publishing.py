@@ -54,3 +54,12 @@ def test_raw_zone_landing_matches_decoded_quotes(spark, base):
     df = streams.raw_zone_landing(spark, base).drop("ingested_at")
     expected = model.landed_quotes(base)
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+def test_quote_feed_holds_live_and_historical_messages(spark, base):
+    clock = dt.datetime(2026, 3, 30, 12, 0, 0)
+    rows = [(r.poll_id, r.request_id, r.topic, r.key, json.loads(r.value)["source"]) for r in
+            jobs.quote_feed(spark, base, processed_at=clock).collect()]
+    live = [(m[0], None, m[1], m[2], m[3]["source"]) for m in model.live_quote_publish(base) if m[1] == "stock-data"]
+    history = [(None, b[0], "stock-data", b[1] or None, "alpha_vantage_historical") for b in model.last_n_bars(base, 7)]
+    assert_same_rows(rows, live + history)

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline import schemas
 from tickline.operators import (alerts, curated, dashboard, envelope, ingest, polls, publish,
                                 series, views)
 from tickline.session import fresh_dir
@@ -384,3 +385,11 @@ def daily_history_publish(spark: SparkSession, base: str,
     publish.publish(messages, sink, lineage=fields)
     return spark.read.parquet(sink).select(
         "request_id", "topic", F.col("key").cast("string").alias("key"), *fields[1:])
+
+
+def quote_feed(spark: SparkSession, base: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Live and historical quote messages as the one feed that consumers of the quote topic read."""
+    live = publish.quote_messages(_polls(spark, base), _rules(spark, base)).where(F.col("topic") == schemas.QUOTES_TOPIC)
+    clock = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    history = publish.bar_messages(_responses(spark, base), clock)
+    return publish.merge_feeds(live, history.select("request_id", "topic", "key", "value"))
