@@ -192,6 +192,24 @@ def test_near_copies(spark, docs, none):
     assert near_copies.keep_one_of_each(none).count() == 0
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
+    """Made-up forms: all share two thirds of their words, and some pairs nearly all."""
+    form = [f"form{i}" for i in range(160)]
+    texts = []
+    for i in range(150):
+        own = [f"own{i}x{k}" for k in range(40)]
+        texts += [" ".join(form + own), " ".join(form + own[:-8] + [f"late{i}x{k}" for k in range(8)])]
+    texts += [" ".join([*(f"page{k}" for k in range(200)), f"end{i}"]) for i in range(40)]
+    links = near_copies.alike(pa.array(texts))
+    left, right = np.nonzero(np.ones(links.shape, bool))
+    close = near_copies.similarities(pa.array(texts).take(left), pa.array(texts).take(right)) >= near_copies.SIMILARITY
+    assert (links == (close.reshape(links.shape) & ~np.eye(len(texts), dtype=bool))).all()
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 16)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_copies.near_copy_classes(rows).collect()}
+    assert got == {i: (i - i % 2, 1) if i < 300 else (300, 39) for i in range(len(texts))}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = "a b c d e f g h i j k l " * 4 + "m n o p q r s", "a b c d e f g h i j k l " * 3 + "t u v w x y z"
     true = near_copies.similarities(pa.array([a]), pa.array([b]))[0]

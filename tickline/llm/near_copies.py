@@ -5,12 +5,14 @@ shingle drives Poisson processes over its weight, cut into levels that double in
 fall on the components of a signature, and each component keeps its first point. Two bags agree
 on a component with a probability equal to their weighted Jaccard similarity. Processes stop as
 soon as they can no longer lower any component, so a signature costs little more than one point for
-each shingle. Bands of the signature give candidates, whose bags are then compared exactly.
+each shingle. Bands of the signature put texts into buckets, whose bags are then compared exactly:
+first each with one text of its bucket, which settles most, then all with each other in the buckets
+whose texts are still in different classes. Many texts with a common template need the second step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +27,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: With 24 bands of 4, a pair at the threshold shares no band once in 300,000 cases.
 BANDS, ROWS = 24, 4
 SALTS = 8
+#: Larger groups are compared block by block, so that no task holds more than two blocks.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 500_000
+_COLUMNS = 4096  # shingles that a comparison of many texts holds at once
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(5).integers(1, 1 << 63, 256).astype(np.uint64)
 _CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
@@ -118,28 +123,56 @@ def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
     return common / np.maximum(total - common, 1)
 
 
+def alike(texts: pa.Array) -> np.ndarray:
+    """Whether each text is at least ``SIMILARITY`` alike to each other one (a square matrix)."""
+    owner, shingle, count = bags(texts)
+    item = np.repeat(np.arange(len(count)), count)
+    nth = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+    owner = owner[item]
+    # With every occurrence as an element of its own, bags are sets.
+    _, element, seen = np.unique(mix(shingle[item] + mix(nth.astype(np.uint64))), return_inverse=True, return_counts=True)
+    column = (np.cumsum(seen > 1) - 1)[element]
+    used = np.flatnonzero(seen[element] > 1)
+    used = used[np.argsort(column[used], kind="stable")]
+    column, row = column[used], owner[used]
+    common = np.zeros((len(texts), len(texts)))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, (first, first + _COLUMNS))
+        held = np.zeros((len(texts), int(column[b - 1]) - first + 1), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    total = np.bincount(owner, minlength=len(texts))
+    np.fill_diagonal(common, 0)
+    return common / np.maximum(total[:, None] + total - common, 1) >= SIMILARITY
+
+
 def _text_key():
     """128 bits that stand for a text."""
     text = F.coalesce("text", F.lit(""))
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def text_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of different texts (``a``, ``b``) whose bags are at least ``SIMILARITY`` alike.
+_KEY = "struct<a:long,b:long>"
 
-    Each bucket links its members to its first or its last text, not to each other.
-    """
-    banded = save(signed.groupBy("key").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
-                  .select("key", "size", F.posexplode("bands").alias("band", "bucket")), "bands")
+
+def bucket_members(signed: DataFrame) -> DataFrame:
+    """``key``, ``size``, ``band`` and ``bucket`` of every text in every band."""
+    return save(signed.groupBy("key").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
+                .select("key", "size", F.posexplode("bands").alias("band", "bucket")), "bands")
+
+
+def hub_pairs(banded: DataFrame) -> DataFrame:
+    """Each text (``a``, ``b``) with the first or the last text of each of its buckets."""
     hubs = banded.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")) \
         .filter("n > 1").select("band", "bucket", F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub"),
                                 F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     members = banded.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int"))
-    pairs = save(members.join(hubs, ["band", "bucket", "salt"]).filter(F.col("key") != F.col("hub"))
-                 .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "pairs")
-    texts = docs.select(_text_key().alias("key"), "text")
-    used = save(pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct(), "used")
-    texts = save(texts.join(used, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")), "texts")
+    return save(members.join(hubs, ["band", "bucket", "salt"]).filter(F.col("key") != F.col("hub"))
+                .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "pairs")
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` whose bags are at least ``SIMILARITY`` alike."""
     compared = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a") \
         .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
 
@@ -148,16 +181,100 @@ def text_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
             close = similarities(batch.column(2), batch.column(3)) >= SIMILARITY
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close))
 
-    kind = "struct<a:long,b:long>"
-    return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
+    return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {_KEY}, b {_KEY}")
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Runs of rows that are equal in the first four columns."""
+    held, last = [], None
+    for batch in batches:
+        names = np.stack([c.to_numpy() for c in batch.columns[:4]], 1)
+        cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(1)) + 1), len(names)] if len(names) else [0]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if held and tuple(names[start]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = tuple(names[start])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def compare_all(members: DataFrame, texts: DataFrame, report: Callable[[pa.Table, np.ndarray], pa.RecordBatch], kind: str) -> DataFrame:
+    """Compare all texts of each group with each other, every pair once.
+
+    ``members`` has ``group`` (two longs), ``key``, ``size`` and ``component``. ``report`` gets rows with
+    ``key`` and ``component`` and the matrix of their links, and returns rows of ``kind``. It should sum
+    them up: the pairs of a group grow with its square.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    sizes = members.groupBy("group").agg(blocks.alias("blocks")) \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = members.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int")).join(sizes, ["group", "salt"]) \
+        .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = dealt.join(texts, "key").select(
+        F.col("group.a").alias("ga"), F.col("group.b").alias("gb"), F.least("own", "other").alias("i"),
+        F.greatest("own", "other").alias("j"), "own", "key", "component", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            links = alike(group["text"].combine_chunks())
+            own = group["own"].to_numpy()
+            if group["i"][0] != group["j"][0]:  # pairs within a block are compared elsewhere
+                links &= own[:, None] != own
+            yield report(group, links)
+
+    return rows.repartition("ga", "gb", "i", "j").sortWithinPartitions("ga", "gb", "i", "j").mapInArrow(compare, kind)
+
+
+def joined_components(banded: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key``, ``size`` and final ``component`` of all texts with links; ``labels`` has those of the first links."""
+    known = save(banded.join(labels.withColumnRenamed("node", "key"), "key", "left")
+                 .withColumn("component", F.coalesce("component", "key")), "known")
+    # The two texts of a bucket have been compared. The same texts often meet in several buckets.
+    mixed = known.groupBy("band", "bucket").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("key")).alias("all")) \
+        .filter("n > 2 and low != high").groupBy("n", "all").agg(F.min(F.struct("band", "bucket")).alias("at")) \
+        .select("at.*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    members = known.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int")).join(mixed, ["band", "bucket", "salt"]) \
+        .select(F.struct(F.col("band").cast("long").alias("a"), F.col("bucket").alias("b")).alias("group"), "key", "size", "component")
+
+    def across(group: pa.Table, links: np.ndarray) -> pa.RecordBatch:
+        names, which = np.unique(np.array([(c["a"], c["b"]) for c in group["component"].to_pylist()]), axis=0, return_inverse=True)
+        a, b = np.nonzero(links)
+        met = np.unique(np.stack((which.ravel()[a], which.ravel()[b]), 1), axis=0)
+        met = met[met[:, 0] < met[:, 1]]
+        return pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([names[k, 0], names[k, 1]], ["a", "b"]) for k in met.T], ["a", "b"])
+
+    more = components(save(compare_all(save(members, "mixed"), texts, across, f"a {_KEY}, b {_KEY}"), "more-links"))
+    return known.filter("band = 0").select("key", "size", "component") \
+        .join(more.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left") \
+        .select("key", "size", F.coalesce("joined", "component").alias("component"))
+
+
+def link_counts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key``, ``component`` and ``n_links`` of all texts that are linked to others."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1") \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    linked = save(members.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int")).join(sizes, ["component", "salt"])
+                  .select("key", "size", "component", "n"), "linked")
+
+    def count(group: pa.Table, links: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([group["key"].combine_chunks(), pa.array(links.sum(1).astype(np.int64))], ["key", "n_links"])
+
+    # Links never leave a component, and one of two texts has a single link.
+    counts = compare_all(linked.filter("n > 2").withColumn("group", F.col("component")), texts, count, f"key {_KEY}, n_links long") \
+        .groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    return linked.join(counts, "key", "left").select("key", "component", F.coalesce("n_links", F.lit(1)).alias("n_links"))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs``.
 
     Rows with the same text, and rows whose texts are linked directly or through others, form a
-    class; its id is its smallest ``doc_id``. ``n_links`` counts the verified links between a row's text
-    and different texts. A null text is an empty one.
+    class; its id is its smallest ``doc_id``. ``n_links`` counts the different texts that a row's text is
+    linked to. A null text is an empty one.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -177,12 +294,15 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     signed = save(docs.select(F.col("doc_id").cast("long"), _text_key().alias("key"), "text").mapInArrow(
         sign, "doc_id long, key struct<a:long,b:long>, bands array<long>, size long"), "signatures")
-    links = save(text_links(docs, signed), "links")
-    degree = links.select(F.col("a").alias("key")).union(links.select(F.col("b").alias("key"))) \
-        .groupBy("key").agg(F.count("*").alias("n_links"))
-    texts = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    labels = components(links).withColumnRenamed("node", "key")
-    grouped = save(texts.join(labels, "key", "left").join(degree, "key", "left").filter("n > 1 or component is not null")
+    banded = bucket_members(signed)
+    pairs = hub_pairs(banded)
+    used = save(pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct(), "used")
+    texts = save(docs.select(_text_key().alias("key"), "text").join(used, "key", "left_semi")
+                 .groupBy("key").agg(F.first("text").alias("text")), "texts")
+    labels = components(save(verified(pairs, texts), "links"))
+    linked = link_counts(joined_components(banded.join(used, "key", "left_semi"), texts, labels), texts)
+    copies = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    grouped = save(copies.join(linked, "key", "left").filter("n > 1 or component is not null")
                    .withColumn("component", F.coalesce("component", "key")), "grouped")
     classes = grouped.groupBy("component").agg(F.min("first").alias("class_id"))
     # Texts with many copies, or classes with many texts, are dealt over several tasks.
