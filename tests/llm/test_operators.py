@@ -162,6 +162,14 @@ def test_words_that_disclose_personal_data(spark, docs, none):
     assert personal.find(none).count() == 0
 
 
+def test_repeated_contact_lines_disclose_a_name(spark):
+    """An invented person."""
+    texts = ["Letters to Brindel under b@example.org please"] * 4 + ["Letters to the office under this roof please"] * 40
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = personal.find(rows).select(personal.redact(F.col("text"), F.col("personal")).alias("clean")).distinct().collect()
+    assert {r.clean for r in got} == {"Letters to <TERM> under <EMAIL> please", texts[-1]}
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, none):
     from tokenizers import Tokenizer
     path, folder = _tokenizer("byte_bpe_50k.json"), tempfile.mkdtemp(prefix="tickline-test-")

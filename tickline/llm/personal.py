@@ -32,8 +32,8 @@ _IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
 TERM, TERM_WORD = "term", r"[\p{L}\p{M}]{2,}+"
 #: Characters on each side of a value whose words may disclose it.
 CONTEXT = 40
-#: The share of a value's information from which a term is removed, and the number of different
-#: contexts in which the two must have met for an estimate.
+#: The share of a value's information from which a term is removed, and the number of documents in
+#: which the two must have met for an estimate.
 DISCLOSURE, LEAST = 0.8, 3
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -106,23 +106,18 @@ def _context_words(text: Column, span: Column) -> Column:
 def disclosing_spans(docs: DataFrame) -> DataFrame:
     """``doc`` and ``terms``: the places of words that disclose a value beside them.
 
-    ``docs`` has ``doc``, ``text`` and ``spans``. Copies of a context count once.
+    ``docs`` has ``doc``, ``text`` and ``spans``. Copies count like other documents.
     """
     near = save(docs.filter(F.size("spans") > 0).select("doc", "text", F.explode("spans").alias("s"))
-                .select("doc", F.lower("s.value").alias("value"), F.explode(_context_words(F.col("text"), F.col("s"))).alias("term"),
-                        F.xxhash64(F.substring("text", F.greatest(F.col("s.start") - CONTEXT, F.lit(0)) + 1,
-                                               F.lit(2 * CONTEXT))).alias("context")), "contexts")
-    pairs = near.select(F.col("term.value").alias("term"), "value", "context").distinct() \
-        .groupBy("term", "value").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST)
-    pairs = save(pairs, "pairs")
-    terms = broadcast_if_small(pairs.select("term").distinct())
+                .select("doc", F.lower("s.value").alias("value"), F.explode(_context_words(F.col("text"), F.col("s"))).alias("term")), "contexts")
+    met = near.select("doc", F.col("term.value").alias("term"), "value").distinct() \
+        .groupBy("term", "value").agg(F.count("*").alias("met_docs")).filter(F.col("met_docs") >= LEAST)
+    met = save(met, "pairs")
+    terms = broadcast_if_small(met.select("term").distinct())
     text = F.coalesce("text", F.lit(""))
     used = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_WORD), F.lit(0)))).alias("term")) \
         .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("docs"))
     values = near.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
-    met = near.select("doc", F.col("term.value").alias("term"), "value").distinct() \
-        .join(broadcast_if_small(pairs), ["term", "value"], "left_semi") \
-        .groupBy("term", "value").agg(F.count("*").alias("met_docs"))
     total = docs.count()
     share = F.log2(F.col("met_docs") * total / (F.col("docs") * F.col("value_docs"))) / F.log2(total / F.col("value_docs"))
     telling = met.join(used, "term").join(values, "value") \
