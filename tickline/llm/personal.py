@@ -1,11 +1,11 @@
 """Finding and removing personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Removing them is
-not enough if a word beside them, such as a name, occurs in the corpus almost only together with
-one of them. The information that a term carries about a protected value is measured from their
+not enough if a word in the same paragraph, such as a name, occurs in the corpus almost only together
+with one of them. The information that a term carries about a protected value is measured from their
 co-occurrence: with ``ic = -log2 p(value)`` and ``pmi = log2(p(term, value) / (p(term) p(value)))``,
 the term discloses the share ``pmi / ic`` of the value. Terms at or above ``DISCLOSURE`` are
-removed with the value.
+removed wherever they stand, also in documents without the value.
 """
 
 from __future__ import annotations
@@ -30,18 +30,17 @@ PATTERNS = {
 _SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 _IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
 TERM, TERM_WORD = "term", r"[\p{L}\p{M}]{2,}+"
-#: Characters on each side of a value whose words may disclose it.
-CONTEXT = 40
+_LETTER = r"[\p{L}\p{M}]"
 #: The share of a value's information from which a term is removed, and the number of documents in
 #: which the two must have met for an estimate.
 DISCLOSURE, LEAST = 0.8, 3
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def located(text: Column, pattern: str, kind: str) -> Column:
+def located(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches as an array of ``SPAN``: code points from 0, the end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
+    between = F.split(text, F.lit(pattern), -1)
 
     def add(state: Column, i: Column) -> Column:
         start = state["at"] + F.length(F.get(between, i))
@@ -88,43 +87,44 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
-def _context_words(text: Column, span: Column) -> Column:
-    """The whole words within ``CONTEXT`` characters before and after a span, with their places."""
-    first = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    before = F.substring(text, first + 1, span["start"] - first)
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-    left = F.filter(located(before, TERM_WORD, TERM), lambda s: (first == 0) | (s["start"] > 0))
-    right = F.filter(located(after, TERM_WORD, TERM), lambda s: s["end"] < CONTEXT)
-
-    def moved(spans: Column, by: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + by).alias("start"),
-                                                     (s["end"] + by).alias("end"), F.lower(s["value"]).alias("value")))
+def _words(text: Column) -> Column:
+    """The distinct words of a text outside e-mail addresses, the only values with letters."""
+    text = F.coalesce(text, F.lit(""))
+    rest = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM_WORD), F.lit(0)))
 
-    return F.concat(moved(left, first), moved(right, span["end"]))
 
-
-def disclosing_spans(docs: DataFrame) -> DataFrame:
-    """``doc`` and ``terms``: the places of words that disclose a value beside them.
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Each ``term`` (lower case) that discloses a value in whose paragraphs it stands.
 
     ``docs`` has ``doc``, ``text`` and ``spans``. Copies count like other documents.
     """
-    near = save(docs.filter(F.size("spans") > 0).select("doc", "text", F.explode("spans").alias("s"))
-                .select("doc", F.lower("s.value").alias("value"), F.explode(_context_words(F.col("text"), F.col("s"))).alias("term")), "contexts")
-    met = near.select("doc", F.col("term.value").alias("term"), "value").distinct() \
-        .groupBy("term", "value").agg(F.count("*").alias("met_docs")).filter(F.col("met_docs") >= LEAST)
-    met = save(met, "pairs")
-    terms = broadcast_if_small(met.select("term").distinct())
-    text = F.coalesce("text", F.lit(""))
-    used = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM_WORD), F.lit(0)))).alias("term")) \
-        .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("docs"))
-    values = near.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
+    # No value goes beyond a line.
+    lines = docs.filter(F.size("spans") > 0).select("doc", F.explode(F.split("text", "\n")).alias("line"))
+    values = F.array_distinct(F.transform(pattern_spans(F.col("line")), lambda s: F.lower(s["value"])))
+    near = save(lines.select("doc", "line", F.explode(values).alias("value")), "paragraphs")
     total = docs.count()
+    often = save(near.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
+                 .filter((F.col("value_docs") >= LEAST) & (F.col("value_docs") < total)), "values")
+    met = near.join(broadcast_if_small(often.select("value")), "value", "left_semi") \
+        .select("doc", "value", F.explode(_words(F.lower("line"))).alias("term")).distinct() \
+        .groupBy("term", "value").agg(F.count("*").alias("met_docs")).filter(F.col("met_docs") >= LEAST)
+    used = docs.select(F.explode(_words(F.lower("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
     share = F.log2(F.col("met_docs") * total / (F.col("docs") * F.col("value_docs"))) / F.log2(total / F.col("value_docs"))
-    telling = met.join(used, "term").join(values, "value") \
-        .filter((F.col("value_docs") < total) & (share >= DISCLOSURE)).select("term", "value")
-    return near.withColumn("word", F.col("term.value")) \
-        .join(broadcast_if_small(save(telling.withColumnRenamed("term", "word"), "telling")), ["word", "value"], "left_semi") \
-        .groupBy("doc").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    return met.join(used, "term").join(often, "value").filter(share >= DISCLOSURE).select("term").distinct()
+
+
+def disclosing_spans(docs: DataFrame) -> DataFrame:
+    """``doc`` and ``terms``: all places of disclosing terms outside the ``spans`` of ``docs``."""
+    terms = broadcast_if_small(save(disclosing_terms(docs), "telling"))
+    held = docs.select("doc", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word")) \
+        .join(terms, "term", "left_semi").groupBy("doc").agg(F.array_join(F.collect_set("word"), "|").alias("words"))
+    held = broadcast_if_small(save(held, "held"))
+    found = located(F.col("text"), F.concat(F.lit(f"(?<!{_LETTER})(?:"), "words", F.lit(f")(?!{_LETTER})")), TERM)
+    apart = F.filter(found, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    lower = F.transform(apart, lambda t: t.withField("value", F.lower(t["value"])))
+    # Rows that repeat a document have the same terms.
+    return docs.join(held, "doc").select("doc", lower.alias("terms")).dropDuplicates(["doc"])
 
 
 def find(docs: DataFrame) -> DataFrame:
