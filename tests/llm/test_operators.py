@@ -198,6 +198,15 @@ def test_token_files_hold_every_document_in_order(spark, docs, none):
     assert token_files.read_token_files(spark, f"{folder}/none").count() == 0
 
 
+def test_added_tokens_in_texts_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+    path = _tokenizer("byte_bpe_50k.json")
+    encoder, library = token_files.SegmentEncoder(path), Tokenizer.from_file(path)
+    texts = ["a<|endoftext|>b", None, "plain words", "<|endoftext|>", "two <|endoftext|> <|endoftext|>\n"]
+    got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(pa.array(texts))]
+    assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts] and len(got[0]) == 3
+
+
 def test_near_copies(spark, docs, none):
     base = [f"word{i}" for i in range(200)]
     near = " ".join([*base[:100], "changed", *base[101:]])

@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,7 +77,8 @@ class SegmentEncoder:
     """Encodes texts with a ``tokenizers`` file, each distinct word of a batch once.
 
     Texts are cut only where a byte-level pre-tokenizer always cuts, so the segments have the same
-    ids alone as in their text. Other tokenizers get whole texts.
+    ids alone as in their text. Texts that hold an added token, such as ``<|endoftext|>``, and those of
+    other tokenizers are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -84,12 +86,12 @@ class SegmentEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.in_segments = self.tokenizer.normalizer is None and isinstance(
             self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
         self.letters = _byte_letters() if self.in_segments else {}
+        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.recent = Recent()
 
     def _tokenize(self, piece: str) -> bytes:
@@ -108,15 +110,23 @@ class SegmentEncoder:
                 out.append(self._tokenize(s.decode("latin-1").translate(self.letters)))
         return out
 
+    def _whole(self, texts: pa.Array) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of whole texts as bytes of ``dtype``."""
         if not self.in_segments:
-            found = self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
-            return [np.array(x.ids, self.dtype).tobytes() for x in found]
+            return self._whole(texts)
         cuts = cut(texts, _sure_cuts)
         ids = self.recent.results(listed(cuts.distinct), self._segments)
         data, at = joined(ids, cuts)
-        return [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:])]
+        out = [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:])]
+        if self.added:
+            holds = np.flatnonzero(pc.match_substring_regex(texts, self.added).fill_null(False).to_numpy(zero_copy_only=False))
+            for i, whole in zip(holds, self._whole(texts.take(pa.array(holds)))):
+                out[i] = whole
+        return out
 
 
 @lru_cache(maxsize=2)
