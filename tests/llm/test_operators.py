@@ -220,6 +220,16 @@ def test_near_copies(spark, docs, none):
     assert near_copies.keep_one_of_each(none).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    """Made-up texts."""
+    words = [f"word{i}" for i in range(100)]
+    first, near = " ".join(words), " ".join([*words[:-1], "changed"])
+    rows = [(1, first), (2, near), (2, "a text of its own"), (3, "one text"), (3, "another text"), (3, "one text"), (1, near)]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.doc_id > 1) == [(2, "a text of its own"), (3, "another text"), (3, "one text")]
+    assert len(kept) == 4
+
+
 def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
     """Made-up forms: all share two thirds of their words, and some pairs nearly all."""
     form = [f"form{i}" for i in range(160)]

@@ -276,6 +276,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     class; its id is its smallest ``doc_id``. ``n_links`` counts the different texts that a row's text is
     linked to. A null text is an empty one.
     """
+    return _classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """The classes with each row's text ``key`` and ``component``, which tells classes apart where ids repeat."""
     spark = docs.sparkSession
     prepare_workers(spark)
 
@@ -308,10 +313,11 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     # Texts with many copies, or classes with many texts, are dealt over several tasks.
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     by_text = grouped.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int")) \
-        .join(classes.select("component", "class_id", salts), ["component", "salt"]).select("key", "class_id", "n_links")
+        .join(classes.select("component", "class_id", salts), ["component", "salt"]).select("key", "component", "class_id", "n_links")
     dealt = signed.select("doc_id", "key", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
     return dealt.join(by_text.select("*", salts), ["key", "salt"], "left") \
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("doc_id", "key", F.coalesce("component", "key").alias("component"),
+                F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -319,9 +325,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay, as nothing tells them apart.
     """
-    classes = near_copy_classes(docs)
-    dropped = save(classes.filter(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "dropped")
-    repeated = save(docs.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id"), "repeated")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    found = save(_classes(docs).filter("doc_id is not null").groupBy("doc_id", "key", "component", "class_id").count(), "classes")
+    # Several texts of a class can share its smallest id.
+    shared = found.filter("doc_id = class_id").groupBy("doc_id", "component").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    others = found.join(shared, ["doc_id", "component"]).filter(F.col("key") != F.col("first"))
+    names = ["doc_id", F.col("key").alias("_text_key")]
+    dropped = save(found.filter("doc_id != class_id").select(*names).union(others.select(*names)), "dropped")
+    repeated = save(found.filter("count > 1").select(*names), "repeated")
+    on = ["doc_id", "_text_key"]
+    kept = docs.withColumn("_text_key", _text_key()).join(dropped, on, "left_anti")
+    once = kept.join(repeated, on, "left_anti")
+    return once.unionByName(kept.join(repeated, on, "left_semi").dropDuplicates(on)).select(*docs.columns)
