@@ -49,6 +49,17 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def frequent_from(counts: DataFrame, limit: int) -> int:
+    """The lowest ``n`` (a power of two) that no more than ``limit`` rows of ``counts`` reach."""
+    bits = counts.groupBy(F.floor(F.log2("n")).alias("bits")).count().collect()  # one row for each power of two
+    total = 0
+    for row in sorted(bits, reverse=True):
+        total += row["count"]
+        if total > limit:
+            return 2 ** (row["bits"] + 1)
+    return 1
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a folder and the folder's path in it."""
     if path.startswith("file:"):

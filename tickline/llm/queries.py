@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm import (
+    alignment,
     decontaminate,
     fingerprint,
     language,
     markov,
     personal,
     pieces,
+    token_counts,
     token_files,
     toxicity,
     warc,
@@ -101,3 +103,19 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("train", ~fold_is_zero(F.col("doc_id"), 10))
     return markov.score_texts(docs, "train").withColumn("held_out", ~F.col("train")) \
         .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document and mark those over a context length of 1,024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens that two vocabularies give for every document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = read_table(spark, folder, "documents")
+    counts = alignment.link_counts(docs, *paths)
+    aligned = alignment.align(docs, *paths, counts)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.add_rare(aligned.withColumn("groups_sha256", groups).drop("groups"), counts)

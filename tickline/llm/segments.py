@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 SPACE = 0x20
+# The last byte of white space beyond ASCII in UTF-8, and the bytes that may stand before it.
+_LAST_OF_SPACE = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_BEFORE_LAST = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 
 
 @dataclass
@@ -45,6 +48,20 @@ def cut(texts: pa.Array, begins: Callable[[np.ndarray, np.ndarray], np.ndarray],
     return Segments(encoded.dictionary, encoded.indices, np.searchsorted(first, at))
 
 
+def after_visible(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Before each space that follows something visible, where no usual tokenizer has a token that goes across."""
+    begins = codes == SPACE
+    begins[1:] &= codes[:-1] > SPACE
+    begins[2:] &= ~(_LAST_OF_SPACE[codes[1:-1]] & _BEFORE_LAST[codes[:-2]])
+    return begins
+
+
+def text_sums(values: np.ndarray, segments: Segments) -> np.ndarray:
+    """For each text, the sum of the ``values`` of its segments."""
+    sums = np.concatenate((np.zeros(1, np.int64), np.cumsum(values[segments.which.to_numpy()])))
+    return sums[segments.cuts[1:]] - sums[segments.cuts[:-1]]
+
+
 class Recent:
     """Results for the segments seen lately: the last ``size`` new ones and as many before them."""
 
