@@ -9,6 +9,7 @@ the whole corpus.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -16,11 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.common import frequent_from, prepare_workers, save
-from tickline.llm.segments import Recent, Segments, after_visible, cut, joined, listed, text_sums
+from tickline.llm.segments import Recent, after_visible, cut, joined, listed, text_sums
 
 #: Id pairs whose counts every task holds (at most).
 SHARED = 1_000_000
@@ -28,20 +30,19 @@ _LINKS = 2_000_000  # links that a task holds before it sums them up
 MARK = "▁"  # a piece's sign for a space
 
 
-def groups(sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[range, range]]:
-    """The places in both lists of tokens (given by their bytes) of each group of tokens for the same bytes."""
+def groups(sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """Where each group of tokens for the same bytes begins and ends in both lists of tokens, given by their bytes."""
     ends_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
     ends_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
     i = j = 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
-        yield range(i, ends_a[end]), range(j, ends_b[end])
-        i, j = ends_a[end], ends_b[end]
+        yield i, (i := ends_a[end]), j, (j := ends_b[end])
 
 
-def links(a: range, b: range, sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[int, int]]:
-    """The places of all tokens of a group that share a byte."""
-    i, j = a.start, b.start
-    end_a, end_b = sizes_a[i], sizes_b[j]
+def links(sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[int, int]]:
+    """The places of all tokens of one group that share a byte."""
+    i = j = 0
+    end_a, end_b = sizes_a[0], sizes_b[0]
     while True:
         yield i, j
         if end_a == end_b:  # only at the end of the group
@@ -55,13 +56,13 @@ def links(a: range, b: range, sizes_a: list[int], sizes_b: list[int]) -> Iterato
 
 
 class Aligned(NamedTuple):
-    """One word: tokens of both kinds, groups, groups as text, and its linked pairs as 64-bit integers."""
+    """One word: tokens of both kinds, groups, its groups as text, and its links as 64-bit integers."""
 
     n_a: int
     n_b: int
     n_groups: int
-    text: bytes
-    pairs: bytes
+    groups: bytes
+    links: bytes
 
 
 class Aligner:
@@ -93,7 +94,7 @@ class Aligner:
     def align(self, words: list[bytes]) -> list[Aligned | None]:
         """The alignment of each word, which begins with a space; None where tokens do not give its bytes."""
         texts = [w.decode() for w in words]
-        out = []
+        out, size_b = [], len(self.bytes_b)
         for word, a, b in zip(words, self.a.encode_batch(texts, add_special_tokens=False), self._pieces(texts)):
             a = a.ids
             parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
@@ -101,128 +102,126 @@ class Aligner:
                 out.append(None)
                 continue
             sizes_a, sizes_b = list(map(len, parts_a)), list(map(len, parts_b))
-            text, pairs, n = [], [], 0
-            for places_a, places_b in groups(sizes_a, sizes_b):
-                n += 1
-                text.append(",".join([str(a[i]) for i in places_a]) + "|" + ",".join([str(b[j]) for j in places_b]) + ";")
-                pairs += [a[i] * len(self.bytes_b) + b[j] for i, j in links(places_a, places_b, sizes_a, sizes_b)]
-            out.append(Aligned(len(a), len(b), n, "".join(text).encode(), np.array(pairs, "<i8").tobytes()))
+            names_a, names_b = list(map(str, a)), list(map(str, b))
+            text, pairs = [], array("q")
+            for i, end_a, j, end_b in groups(sizes_a, sizes_b):
+                text.append(f"{','.join(names_a[i:end_a])}|{','.join(names_b[j:end_b])};")
+                if end_a - i == end_b - j == 1:
+                    pairs.append(a[i] * size_b + b[j])
+                else:
+                    pairs.extend([a[i + k] * size_b + b[j + m] for k, m in links(sizes_a[i:end_a], sizes_b[j:end_b])])
+            out.append(Aligned(len(a), len(b), len(text), "".join(text).encode(), pairs.tobytes()))
         return out
 
 
 _NONE = Aligned(0, 0, 0, b"", b"")
 
 
-class Batch:
-    """The aligned words of a batch of texts."""
-
-    def __init__(self, aligner: Aligner, texts: pa.Array):
-        self.segments: Segments = cut(texts, after_visible, b" ")
-        found = aligner.recent.results(listed(self.segments.distinct), aligner.align)
-        #: Texts whose tokens give all their bytes; others count as having none.
-        self.good = text_sums(np.array([x is None for x in found], np.int64), self.segments) == 0
-        self.words = [x or _NONE for x in found]
-        self.pairs = np.frombuffer(b"".join([w.pairs for w in self.words]), "<i8")
-        self.sizes = np.array([len(w.pairs) // 8 for w in self.words], np.int64)
-
-    def of_words(self, values: np.ndarray) -> np.ndarray:
-        """The sum of the values of each word's pairs."""
-        sums, ends = np.concatenate((np.zeros(1, np.int64), np.cumsum(values))), np.cumsum(self.sizes)
-        return sums[ends] - sums[ends - self.sizes]
-
-    def of_texts(self, values: np.ndarray) -> pa.Array:
-        return pa.array(np.where(self.good, text_sums(values, self.segments), 0))
-
-
 @lru_cache(maxsize=2)
 def _aligner(path_a: str, path_b: str) -> Aligner:
     """One for all tasks of a Python worker."""
     return Aligner(path_a, path_b)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
+def vocabulary_size(path_b: str) -> int:
+    from sentencepiece import SentencePieceProcessor
 
+    return SentencePieceProcessor(model_file=path_b).get_piece_size()
 
-def link_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """How often (``n``) each ``pair`` of ids is linked in all of ``text``, and whether it is the ``best`` of its B id.
 
-    ``pair`` is the A id times the size of the B vocabulary plus the B id.
+def align(docs: DataFrame, path_a: str, path_b: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The tokens, groups and links of every row of ``docs``, from its whole ``text`` with a space before it.
+
+    Gives the columns ``keep`` and ``n_a``, ``n_b``, ``n_groups``, ``groups`` (decimal ids as ``a1,a2|b1;a3|b2,b3``) and
+    ``links``: for each link, the A id times the size of the B vocabulary plus the B id. A text that is null or empty,
+    or that either tokenizer changes, has no tokens. Repeated rows all stay; ``keep`` may not name a result.
     """
     prepare_workers(docs.sparkSession)
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(path_a, path_b)
+        for batch in batches:
+            segments = cut(batch.column(1), after_visible, b" ")
+            found = aligner.recent.results(listed(segments.distinct), aligner.align)
+            changed = text_sums(np.array([x is None for x in found], np.int64), segments) > 0
+            if changed.any():
+                segments = cut(pc.if_else(pa.array(changed), pa.scalar(None, batch.column(1).type), batch.column(1)), after_visible, b" ")
+                found = aligner.recent.results(listed(segments.distinct), aligner.align)
+            n = np.array([x[:3] for x in found], np.int64).reshape(-1, 3)
+            groups, at = joined([x.groups for x in found], segments)
+            pairs, ends = joined([x.links for x in found], segments)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(text_sums(n[:, k], segments)) for k in range(3)),
+                 pa.array([str(groups[i:max(i, j - 1)], "ascii") for i, j in zip(at[:-1], at[1:])], pa.string()),
+                 pa.ListArray.from_arrays(pa.array(np.array(ends) // 8, pa.int32()), pa.array(np.frombuffer(pairs, "<i8")))],
+                ["kept", "n_a", "n_b", "n_groups", "groups", "links"])
+
+    kept = F.struct(*keep).alias("kept")
+    kind = docs.select(kept).schema["kept"].dataType.simpleString()
+    return docs.select(kept, "text").mapInArrow(
+        work, f"kept {kind}, n_a long, n_b long, n_groups long, groups string, links array<long>") \
+        .select("kept.*", "n_a", "n_b", "n_groups", "groups", "links")
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def link_counts(aligned: DataFrame, size_b: int) -> DataFrame:
+    """How often (``n``) each pair of ids (``link``) is linked in all rows, and whether it is the ``best`` of its B id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, keys, counts, held = _aligner(path_a, path_b), [], [], 0
+        keys, counts, held = [], [], 0
         for batch in batches:
-            b = Batch(aligner, batch.column(0))
-            good = np.repeat(b.good, np.diff(b.segments.cuts))
-            times = np.bincount(b.segments.which.to_numpy()[good], minlength=len(b.words))
-            keys.append(b.pairs)
-            counts.append(np.repeat(times, b.sizes))
-            held += len(b.pairs)
+            links, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            keys.append(links)
+            counts.append(n)
+            held += len(links)
             if held > _LINKS:
                 distinct, sums = _summed(keys, counts)
                 keys, counts, held = [distinct], [sums], len(distinct)
                 if held > _LINKS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(sums)], ["pair", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(sums)], ["link", "n"])
                     keys, counts, held = [], [], 0
         if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(keys, counts)], ["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(keys, counts)], ["link", "n"])
 
-    pairs = save(docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).filter("n > 0"), "pairs")
-    id_b = F.pmod("pair", F.lit(len(_aligner(path_a, path_b).bytes_b))).alias("b")
+    counts = save(aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")), "links")
+    id_b = F.pmod("link", F.lit(size_b)).alias("b")
     # One row for each id of a vocabulary, so small enough to send to every task.
-    most = F.broadcast(pairs.groupBy(id_b).agg(F.max("n").alias("most")))
-    return save(pairs.select("*", id_b).join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "link-counts")
+    most = F.broadcast(counts.groupBy(id_b).agg(F.max("n").alias("most")))
+    return save(counts.select("*", id_b).join(most, "b").select("link", "n", (F.col("n") == F.col("most")).alias("best")), "link-counts")
 
 
-def align(docs: DataFrame, path_a: str, path_b: str, counts: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The tokens, groups and links of every row of ``docs``, from its whole ``text`` with a space before it.
+def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """``aligned`` (saved) with ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``.
 
-    Gives the columns ``keep`` and ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` (decimal ids as
-    ``a1,a2|b1;a3|b2,b3``), and ``n_best`` and ``count_sum`` over the links whose counts every task holds; ``rare`` has
-    the others, which ``add_rare`` resolves. A text that is null or empty, or that either tokenizer changes, has no tokens.
+    ``n_best`` counts the links that are the most frequent of their B id, ``count_sum`` adds up the corpus-wide counts
+    of all links. Every task holds the counts of the most frequent links; those of others are joined.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    frequent = counts.filter(F.col("n") >= frequent_from(counts, SHARED)).orderBy("pair").toArrow()
+    spark = aligned.sparkSession
+    frequent = counts.filter(F.col("n") >= frequent_from(counts, SHARED)).orderBy("link").toArrow()
     shared = spark.sparkContext.broadcast([c.to_numpy() for c in frequent.columns])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(path_a, path_b)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, numbers, best = shared.value
         for batch in batches:
-            b = Batch(aligner, batch.column(1))
-            at = np.minimum(np.searchsorted(names, b.pairs), max(len(names) - 1, 0))
-            known = names[at] == b.pairs if len(names) else np.zeros(len(b.pairs), bool)
-            sums, bests = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-            sums[known], bests[known] = numbers[at[known]], best[at[known]]
-            data, cuts = joined([w.text for w in b.words], b.segments)
-            text = [str(data[i:j - 1], "ascii") if good and j > i else "" for i, j, good in zip(cuts[:-1], cuts[1:], b.good)]
-            n = np.array([w[:3] for w in b.words], np.int64).reshape(-1, 3)
-            rare = [[] for _ in text]
-            ends, which = np.cumsum(b.sizes), b.segments.which.to_numpy()
-            places = np.flatnonzero((b.of_words(~known) > 0)[which] & np.repeat(b.good, np.diff(b.segments.cuts)))
-            for i, word in zip((np.searchsorted(b.segments.cuts, places, "right") - 1).tolist(), which[places].tolist()):
-                mine = slice(ends[word] - b.sizes[word], ends[word])
-                rare[i] += b.pairs[mine][~known[mine]].tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(b.of_texts(n[:, k]) for k in range(3)), b.of_texts(b.sizes), pa.array(text, pa.string()),
-                 b.of_texts(b.of_words(bests)), b.of_texts(b.of_words(sums)), pa.array(rare, pa.list_(pa.int64()))],
-                ["kept", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum", "rare"])
-
-    kept = F.struct(*keep).alias("kept")
-    kind = docs.select(kept).schema["kept"].dataType.simpleString()
-    return docs.select(kept, "text").mapInArrow(
-        measure, f"kept {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long, rare array<long>") \
-        .select("kept.*", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum", "rare")
-
-
-def add_rare(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_best`` and ``count_sum`` over all links, and without ``rare``."""
-    rows = save(aligned.select(F.struct("*").alias("a"), F.monotonically_increasing_id().alias("row")), "aligned")
-    more = rows.select("row", F.explode("a.rare").alias("pair")).groupBy("row", "pair").count().join(counts, "pair") \
-        .groupBy("row").agg(F.sum(F.col("count") * F.col("best").cast("int")).alias("best"), F.sum(F.col("count") * F.col("n")).alias("sum"))
-    total = {c: (F.col(f"a.{c}") + F.coalesce(m, F.lit(0))).alias(c) for c, m in (("n_best", "best"), ("count_sum", "sum"))}
-    return rows.join(more, "row", "left").select(*(total.get(c, F.col(f"a.`{c}`")) for c in aligned.columns if c != "rare"))
+            lists = batch.column(1)
+            links, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            at = np.minimum(np.searchsorted(names, links), max(len(names) - 1, 0))
+            known = names[at] == links if len(names) else np.zeros(len(links), bool)
+            values = [np.ones(len(links), np.int64), np.zeros(len(links), np.int64), np.zeros(len(links), np.int64)]
+            values[1][known], values[2][known] = best[at[known]], numbers[at[known]]
+            sums = [np.concatenate((np.zeros(1, np.int64), np.cumsum(v)))[ends] for v in values]
+            others = np.concatenate(([0], np.cumsum(~known)))[ends].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(np.diff(s)) for s in sums), pa.ListArray.from_arrays(
+                pa.array(others), pa.array(links[~known]))], ["kept", "n_links", "n_best", "count_sum", "rare"])
+
+    kept = F.struct(*(c for c in aligned.columns if c != "links")).alias("kept")
+    kind = aligned.select(kept).schema["kept"].dataType.simpleString()
+    rows = save(aligned.select(kept, "links").mapInArrow(weigh, f"kept {kind}, n_links long, n_best long, count_sum long, rare array<long>")
+                .withColumn("row", F.monotonically_increasing_id()), "weighed")
+    more = rows.select("row", F.explode("rare").alias("link")).join(counts, "link") \
+        .groupBy("row").agg(F.sum(F.col("best").cast("long")).alias("best"), F.sum("n").alias("sum"))
+    return rows.join(more, "row", "left").select("kept.*", "n_links", (F.col("n_best") + F.coalesce("best", F.lit(0))).alias("n_best"),
+                                                 (F.col("count_sum") + F.coalesce("sum", F.lit(0))).alias("count_sum"))

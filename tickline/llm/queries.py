@@ -20,7 +20,7 @@ from tickline.llm import (
     toxicity,
     warc,
 )
-from tickline.llm.common import fold_is_zero, read_table
+from tickline.llm.common import fold_is_zero, read_table, save
 from tickline.llm.near_copies import near_copy_classes
 from tickline.session import fresh_dir
 
@@ -114,8 +114,6 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """Align the tokens that two vocabularies give for every document."""
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    docs = read_table(spark, folder, "documents")
-    counts = alignment.link_counts(docs, *paths)
-    aligned = alignment.align(docs, *paths, counts)
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return alignment.add_rare(aligned.withColumn("groups_sha256", groups).drop("groups"), counts)
+    aligned = save(alignment.align(read_table(spark, folder, "documents"), *paths).withColumn("groups_sha256", groups).drop("groups"), "aligned")
+    return alignment.weigh_links(aligned, alignment.link_counts(aligned, alignment.vocabulary_size(paths[1])))

@@ -62,6 +62,14 @@ def text_sums(values: np.ndarray, segments: Segments) -> np.ndarray:
     return sums[segments.cuts[1:]] - sums[segments.cuts[:-1]]
 
 
+def chosen_of_texts(chosen: np.ndarray, segments: Segments) -> pa.ListArray:
+    """For each text, those of its segments that are ``chosen`` among the distinct ones."""
+    which = segments.which.to_numpy()
+    places = chosen[which] if len(which) else np.zeros(0, bool)
+    offsets = np.concatenate(([0], np.cumsum(places)))[segments.cuts].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), segments.distinct.take(pa.array(which[places])))
+
+
 class Recent:
     """Results for the segments seen lately: the last ``size`` new ones and as many before them."""
 

@@ -3,13 +3,11 @@
 A byte-level tokenizer first splits a text into pre-tokens and then each pre-token into pieces, whatever stands
 beside it. So each distinct pre-token of the corpus is split into pieces once, and a text's count is the sum over
 its pre-tokens. The counts of the most frequent pre-tokens go to every task; those of all others are joined.
+Where only the tokenizer's full rule could tell pre-tokens apart, as in scripts without spaces, they stay together.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,42 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.common import frequent_from, prepare_workers, save
-from tickline.llm.segments import Recent, after_visible, cut, listed, text_sums
+from tickline.llm.segments import chosen_of_texts, cut, listed, text_sums
+from tickline.llm.token_files import SegmentEncoder, _sure_cuts
 
-#: Pre-tokens whose counts every task holds (at most), and the length from which one is counted where it stands.
-SHARED, LONG = 200_000, 64
-_ENTRIES = 400_000  # pre-tokens that a task holds before it passes their numbers on
+#: Pre-tokens whose counts every task holds (at most), and the bytes from which one is counted where it stands.
+SHARED, LONG = 300_000, 64
+_ENTRIES = 1_000_000  # rows that a task sums up at once
 
 
-class PreTokens:
-    """Splits texts into pre-tokens and those into pieces, by a ``tokenizers`` file of the byte-level kind."""
+class PreTokens(SegmentEncoder):
+    """Cuts texts into pre-tokens and counts their pieces, by a ``tokenizers`` file of the byte-level kind."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_file(path)
-        if self.tokenizer.normalizer or not isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel):
+        super().__init__(path)
+        if not self.in_segments:
             raise ValueError("only byte-level tokenizers without a normalizer can be used")
-        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.recent = Recent(100_000)
 
-    def pieces(self, token: str) -> int:
-        return len(self.tokenizer.model.tokenize(token))
+    def pieces(self, tokens: pa.Array) -> np.ndarray:
+        return np.array([len(ids) for ids in self._segments(listed(tokens))], np.int64) // self.dtype.itemsize
 
-    def with_added(self, texts: pa.Array) -> np.ndarray:
+    def with_added(self, texts: pa.Array) -> pa.Array:
         """Which texts hold a token that the tokenizer finds before it splits them."""
         if not self.added:
-            return np.zeros(len(texts), bool)
-        return pc.match_substring_regex(texts, self.added).fill_null(False).to_numpy(zero_copy_only=False)
-
-    def split(self, segments: list[bytes]) -> list[tuple[list[str], int]]:
-        """The pre-tokens of each segment, and the pieces of those too long to be shared."""
-        out = []
-        for segment in segments:
-            tokens = [t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(segment.decode())]
-            out.append(([t for t in tokens if len(t) <= LONG], sum(self.pieces(t) for t in tokens if len(t) > LONG)))
-        return out
+            return pa.array(np.zeros(len(texts), bool))
+        return pc.match_substring_regex(texts, self.added).fill_null(False)
 
 
 @lru_cache(maxsize=2)
@@ -65,33 +51,37 @@ def _splitter(path: str) -> PreTokens:
 
 
 def pre_token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``token``, its number ``n`` in all of ``text``, and its ``pieces``, for each distinct pre-token."""
+    """``token``, its number ``n`` in all of ``text``, and its ``pieces``, for each distinct pre-token that is not long."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, found = _splitter(tokenizer), Counter()
+        splitter, held, size = _splitter(tokenizer), [], 0
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"token": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+        def summed() -> pa.Table:
+            table = pa.concat_tables(held).group_by("token").aggregate([("n", "sum")])
+            return table.select(["token", "n_sum"]).rename_columns(["token", "n"])
 
         for batch in batches:
             texts = batch.column(0)
-            segments = cut(texts.filter(pa.array(~splitter.with_added(texts))), after_visible)
+            segments = cut(texts.filter(pc.invert(splitter.with_added(texts))), _sure_cuts)
             times = np.bincount(segments.which.to_numpy(), minlength=len(segments.distinct))
-            for (tokens, _), n in zip(splitter.recent.results(listed(segments.distinct), splitter.split), times.tolist()):
-                for token in tokens:
-                    found[token] += n
-            if len(found) > _ENTRIES:
-                yield rows()
-                found.clear()
-        yield rows()
-
-    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _splitter(tokenizer)
+            found = pa.table({"token": segments.distinct, "n": pa.array(times.astype(np.int64))})
+            held.append(found.filter(pc.less(pc.binary_length(found["token"]), LONG)))
+            size += len(held[-1])
+            if size > _ENTRIES:
+                held = [summed()]
+                size = len(held[0])
+                if size > _ENTRIES // 2:
+                    yield from held[0].combine_chunks().to_batches()
+                    held, size = [], 0
+        if held:
+            yield from summed().combine_chunks().to_batches()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = pa.array([splitter.pieces(t) for t in batch.column(0).to_pylist()], pa.int32())
+            pieces = pa.array(_splitter(tokenizer).pieces(batch.column(0)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pieces], ["token", "n", "pieces"])
 
-    return docs.select("text").mapInArrow(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n")) \
-        .mapInArrow(size, "token string, n long, pieces int")
+    return docs.select("text").mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n")) \
+        .mapInArrow(measure, "token binary, n long, pieces long")
 
 
 def token_counts(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -102,38 +92,31 @@ def token_counts(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ("doc_
     """
     prepare_workers(docs.sparkSession)
     counts = save(pre_token_pieces(docs, tokenizer), "pre-tokens")
-    least = frequent_from(counts, SHARED)
-    shared = counts.filter(F.col("n") >= least).select("token", "pieces").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in shared.columns))))
+    frequent = counts.filter(F.col("n") >= frequent_from(counts, SHARED)).select("token", "pieces").toArrow().combine_chunks()
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, sizes = _splitter(tokenizer), known.value
-
-        def sized(segments: list[bytes]) -> list[tuple[int, list[str]]]:
-            return [(n + sum(sizes.get(t, 0) for t in tokens), [t for t in tokens if t not in sizes]) for tokens, n in splitter.split(segments)]
-
-        recent = Recent(100_000)
+        splitter, names = _splitter(tokenizer), known.value["token"].combine_chunks()
+        sizes = np.append(known.value["pieces"].to_numpy(), 0)
         for batch in batches:
             texts = batch.column(2)
             whole = splitter.with_added(texts)
-            segments = cut(pc.if_else(pa.array(whole), pa.scalar(None, texts.type), texts), after_visible)
-            found = recent.results(listed(segments.distinct), sized)
-            totals = text_sums(np.array([n for n, _ in found], np.int64), segments)
-            for i in np.flatnonzero(whole):
+            segments = cut(pc.if_else(whole, pa.scalar(None, texts.type), texts), _sure_cuts)
+            place = pc.index_in(segments.distinct, names).fill_null(-1).to_numpy()
+            pieces, rare = sizes[place], place < 0
+            long = pc.greater_equal(pc.binary_length(segments.distinct), LONG).to_numpy(zero_copy_only=False)
+            pieces[long] = splitter.pieces(segments.distinct.filter(pa.array(long)))
+            totals = text_sums(pieces, segments)
+            for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
                 totals[i] = len(splitter.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False))
-            rare = [Counter() for _ in range(batch.num_rows)]
-            which = segments.which.to_numpy()
-            places = np.flatnonzero(np.array([bool(tokens) for _, tokens in found], bool)[which]) if found else []
-            for text, place in zip((np.searchsorted(segments.cuts, places, "right") - 1).tolist(), places):
-                rare[text].update(found[which[place]][1])
-            others = pa.array([list(r.items()) for r in rare], pa.map_(pa.string(), pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(totals), others], ["kept", "n_bytes", "n_tokens", "rare"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(totals), chosen_of_texts(rare & ~long, segments)],
+                                             ["kept", "n_bytes", "n_tokens", "rare"])
 
     kept = F.struct(*keep)
     kind = docs.select(kept.alias("kept")).schema["kept"].dataType.simpleString()
     rows = save(docs.select(kept.alias("kept"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
-                .mapInArrow(measure, f"kept {kind}, n_bytes long, n_tokens long, rare map<string,long>")
+                .mapInArrow(measure, f"kept {kind}, n_bytes long, n_tokens long, rare array<binary>")
                 .withColumn("row", F.monotonically_increasing_id()), "token-counts")
-    rare = rows.select("row", F.explode("rare").alias("token", "times")).join(counts.select("token", "pieces"), "token") \
-        .groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    rare = rows.select("row", F.explode("rare").alias("token")).join(counts.select("token", "pieces"), "token") \
+        .groupBy("row").agg(F.sum("pieces").alias("more"))
     return rows.join(rare, "row", "left").select("kept.*", "n_bytes", (F.col("n_tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
