@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyarrow import fs
@@ -41,11 +43,37 @@ def fold_is_zero(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back, which cuts its lineage."""
+_temporary: list[list[str]] = []  # folders to delete at the end of each open block of ``cleared``
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def cleared() -> Iterator[None]:
+    """Delete the folders that ``save`` makes inside this block, except those it is told to keep."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            store, folder = file_system(path)
+            store.delete_dir(folder)
+
+
+def save(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, which cuts its lineage.
+
+    Shuffled data are let go as soon as the result is written. ``keep`` makes the folder outlast ``cleared``.
+    """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    if _temporary and not keep:
+        _temporary[-1].append(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.common import prepare_workers, save
+from tickline.llm.common import cleared, prepare_workers, save
 from tickline.llm.components import components
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -28,7 +28,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 4
 SALTS = 8
 #: Larger groups are compared block by block, so that no task holds more than two blocks.
-BLOCK_TEXTS, BLOCK_SHINGLES = 256, 500_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 500_000
 _COLUMNS = 4096  # shingles that a comparison of many texts holds at once
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(5).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -135,7 +135,7 @@ def alike(texts: pa.Array) -> np.ndarray:
     used = np.flatnonzero(seen[element] > 1)
     used = used[np.argsort(column[used], kind="stable")]
     column, row = column[used], owner[used]
-    common = np.zeros((len(texts), len(texts)))
+    common = np.zeros((len(texts), len(texts)), np.float32)
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
         a, b = np.searchsorted(column, (first, first + _COLUMNS))
         held = np.zeros((len(texts), int(column[b - 1]) - first + 1), np.float32)
@@ -156,18 +156,21 @@ _KEY = "struct<a:long,b:long>"
 
 
 def bucket_members(signed: DataFrame) -> DataFrame:
-    """``key``, ``size``, ``band`` and ``bucket`` of every text in every band."""
-    return save(signed.groupBy("key").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
-                .select("key", "size", F.posexplode("bands").alias("band", "bucket")), "bands")
+    """``key``, ``size`` and ``bucket`` of every text in every bucket that it shares with another text."""
+    # Most buckets hold one text, so they are dropped before texts are dealt by them.
+    shared = save(signed.select(F.explode("buckets").alias("bucket"), F.col("key.a").alias("a")).groupBy("bucket")
+                  .agg(F.min("a").alias("low"), F.max("a").alias("high")).filter("low != high").select("bucket"), "shared")
+    return save(signed.groupBy("key").agg(F.first("buckets").alias("buckets"), F.first("size").alias("size"))
+                .select("key", "size", F.explode("buckets").alias("bucket")).join(shared, "bucket", "left_semi")
+                .select("key", "size", "bucket"), "buckets")
 
 
 def hub_pairs(banded: DataFrame) -> DataFrame:
     """Each text (``a``, ``b``) with the first or the last text of each of its buckets."""
-    hubs = banded.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")) \
-        .filter("n > 1").select("band", "bucket", F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub"),
-                                F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    hubs = banded.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")) \
+        .select("bucket", F.when(F.col("bucket") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("hub"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     members = banded.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int"))
-    return save(members.join(hubs, ["band", "bucket", "salt"]).filter(F.col("key") != F.col("hub"))
+    return save(members.join(hubs, ["bucket", "salt"]).filter(F.col("key") != F.col("hub"))
                 .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct(), "pairs")
 
 
@@ -233,12 +236,12 @@ def joined_components(banded: DataFrame, texts: DataFrame, labels: DataFrame) ->
     known = save(banded.join(labels.withColumnRenamed("node", "key"), "key", "left")
                  .withColumn("component", F.coalesce("component", "key")), "known")
     # The two texts of a bucket have been compared. The same texts often meet in several buckets.
-    mixed = known.groupBy("band", "bucket").agg(
+    mixed = known.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("key")).alias("all")) \
-        .filter("n > 2 and low != high").groupBy("n", "all").agg(F.min(F.struct("band", "bucket")).alias("at")) \
-        .select("at.*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    members = known.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int")).join(mixed, ["band", "bucket", "salt"]) \
-        .select(F.struct(F.col("band").cast("long").alias("a"), F.col("bucket").alias("b")).alias("group"), "key", "size", "component")
+        .filter("n > 2 and low != high").groupBy("n", "all").agg(F.min("bucket").alias("bucket")) \
+        .select("bucket", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    members = known.withColumn("salt", F.pmod(F.col("key.a"), F.lit(SALTS)).cast("int")).join(mixed, ["bucket", "salt"]) \
+        .select(F.struct(F.col("bucket").alias("a"), F.lit(0).cast("long").alias("b")).alias("group"), "key", "size", "component")
 
     def across(group: pa.Table, links: np.ndarray) -> pa.RecordBatch:
         names, which = np.unique(np.array([(c["a"], c["b"]) for c in group["component"].to_pylist()]), axis=0, return_inverse=True)
@@ -248,7 +251,7 @@ def joined_components(banded: DataFrame, texts: DataFrame, labels: DataFrame) ->
         return pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([names[k, 0], names[k, 1]], ["a", "b"]) for k in met.T], ["a", "b"])
 
     more = components(save(compare_all(save(members, "mixed"), texts, across, f"a {_KEY}, b {_KEY}"), "more-links"))
-    return known.filter("band = 0").select("key", "size", "component") \
+    return known.select("key", "size", "component").distinct() \
         .join(more.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left") \
         .select("key", "size", F.coalesce("joined", "component").alias("component"))
 
@@ -276,11 +279,15 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     class; its id is its smallest ``doc_id``. ``n_links`` counts the different texts that a row's text is
     linked to. A null text is an empty one.
     """
-    return _classes(docs).select("doc_id", "class_id", "n_links")
+    with cleared():
+        return _classes(docs, counted=True).select("doc_id", "class_id", "n_links")
 
 
-def _classes(docs: DataFrame) -> DataFrame:
-    """The classes with each row's text ``key`` and ``component``, which tells classes apart where ids repeat."""
+def _classes(docs: DataFrame, counted: bool) -> DataFrame:
+    """The classes with each row's text ``key`` and ``component``, which tells classes apart where ids repeat.
+
+    Links are only ``counted`` on demand, as that compares all texts of a class with each other.
+    """
     spark = docs.sparkSession
     prepare_workers(spark)
 
@@ -291,24 +298,26 @@ def _classes(docs: DataFrame) -> DataFrame:
             keys = np.zeros(points.shape[:2], np.uint64)
             for r in range(ROWS):
                 keys = mix(keys + points[:, :, r])
+            keys = mix(keys + np.arange(BANDS, dtype=np.uint64))  # a bucket belongs to one band
             size = np.bincount(owner, count, batch.num_rows).astype(np.int64)
             full = size > 0
-            bands = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * BANDS)), pa.int32()),
-                                             pa.array(keys[full].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], bands, pa.array(size)], ["doc_id", "key", "bands", "size"])
+            buckets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * BANDS)), pa.int32()),
+                                               pa.array(keys[full].ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], buckets, pa.array(size)], ["doc_id", "key", "buckets", "size"])
 
     signed = save(docs.select(F.col("doc_id").cast("long"), _text_key().alias("key"), "text").mapInArrow(
-        sign, "doc_id long, key struct<a:long,b:long>, bands array<long>, size long"), "signatures")
+        sign, "doc_id long, key struct<a:long,b:long>, buckets array<long>, size long"), "signatures", keep=True)
     banded = bucket_members(signed)
     pairs = hub_pairs(banded)
-    used = save(pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct(), "used")
+    used = save(banded.select("key").distinct(), "used")
     texts = save(docs.select(_text_key().alias("key"), "text").join(used, "key", "left_semi")
                  .groupBy("key").agg(F.first("text").alias("text")), "texts")
     labels = components(save(verified(pairs, texts), "links"))
-    linked = link_counts(joined_components(banded.join(used, "key", "left_semi"), texts, labels), texts)
+    members = joined_components(banded, texts, labels)
+    linked = link_counts(members, texts) if counted else members.select("key", "component", F.lit(None).cast("long").alias("n_links"))
     copies = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     grouped = save(copies.join(linked, "key", "left").filter("n > 1 or component is not null")
-                   .withColumn("component", F.coalesce("component", "key")), "grouped")
+                   .withColumn("component", F.coalesce("component", "key")), "grouped", keep=True)
     classes = grouped.groupBy("component").agg(F.min("first").alias("class_id"))
     # Texts with many copies, or classes with many texts, are dealt over several tasks.
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
@@ -325,13 +334,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay, as nothing tells them apart.
     """
-    found = save(_classes(docs).filter("doc_id is not null").groupBy("doc_id", "key", "component", "class_id").count(), "classes")
-    # Several texts of a class can share its smallest id.
-    shared = found.filter("doc_id = class_id").groupBy("doc_id", "component").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    others = found.join(shared, ["doc_id", "component"]).filter(F.col("key") != F.col("first"))
-    names = ["doc_id", F.col("key").alias("_text_key")]
-    dropped = save(found.filter("doc_id != class_id").select(*names).union(others.select(*names)), "dropped")
-    repeated = save(found.filter("count > 1").select(*names), "repeated")
+    with cleared():
+        found = save(_classes(docs, counted=False).filter("doc_id is not null").groupBy("doc_id", "key", "component", "class_id").count(), "classes")
+        # Several texts of a class can share its smallest id.
+        shared = found.filter("doc_id = class_id").groupBy("doc_id", "component").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1")
+        others = found.join(shared, ["doc_id", "component"]).filter(F.col("key") != F.col("first"))
+        names = ["doc_id", F.col("key").alias("_text_key")]
+        dropped = save(found.filter("doc_id != class_id").select(*names).union(others.select(*names)), "dropped", keep=True)
+        repeated = save(found.filter("count > 1").select(*names), "repeated", keep=True)
     on = ["doc_id", "_text_key"]
     kept = docs.withColumn("_text_key", _text_key()).join(dropped, on, "left_anti")
     once = kept.join(repeated, on, "left_anti")
