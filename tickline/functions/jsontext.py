@@ -6,18 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_END = "~end~"
 _NUMBER_KINDS = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL)"
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses in full as one JSON object.
 
-    The text is read as the only element of an array, so anything after the
-    object makes the array malformed or longer. ``NaN`` and ``Infinity`` count
-    as numbers.
+    The text is read as the first of two elements of an array whose last one is
+    known, so anything after the object makes the array malformed, shorter or
+    longer. ``NaN`` and ``Infinity`` count as numbers.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRUCT<`__probe`: STRING>>", _STRICT)
-    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(items) == 1) & F.get(items, 0).isNotNull(), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "ARRAY<STRING>", _STRICT)
+    # transform names the parsed value, so that the text is parsed once
+    whole = F.transform(F.array(items), lambda i: (F.size(i) == 2) & (F.get(i, 1) == _END))
+    return F.coalesce(text.rlike(r"^\s*\{") & F.get(whole, 0), F.lit(False))
 
 
 def fields(text: Column, ddl: str, digits: tuple[str, ...] = ()) -> Column:

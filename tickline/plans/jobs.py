@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickline import schemas
 from tickline.operators import (alerts, curated, dashboard, envelope, ingest, polls, publish,
-                                series, views)
+                                quality, series, slices, trends, views)
 from tickline.session import fresh_dir
 from tickline.sources import broker, files, tables
 
@@ -135,6 +135,22 @@ def daily_symbol_count_estimate(spark: SparkSession, base: str) -> DataFrame:
     return ingest.daily_symbol_count_estimate(_raw_quotes(spark, base))
 
 
+def raw_quality_gate(spark: SparkSession, base: str, limit: float = quality.MAX_FAILED_SHARE) -> DataFrame:
+    """Set failing quote records aside and say which arrival days are fit for analysis."""
+    raw = _raw_quotes(spark, base)
+    quality.failing_records(raw).write.parquet(f"{fresh_dir(spark, 'quality')}/quarantine")
+    return quality.quality_report(raw, limit)
+
+
+def raw_zone_compact(spark: SparkSession, base: str) -> DataFrame:
+    """Write both raw zones anew with few large files per arrival day; report their rows before and after."""
+    root, reports = fresh_dir(spark, "compacted"), []
+    for kind, zone, raw in (("quotes", "stock-data", _raw_quotes(spark, base)), ("alerts", "alerts", _raw_alerts(spark, base))):
+        quality.write_compacted(raw, f"{root}/{zone}")
+        reports.append(quality.compaction_report(raw, tables.read_raw_zone(spark, f"{root}/{zone}", kind), zone))
+    return reports[0].unionByName(reports[1])
+
+
 def raw_file_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Parquet files of the raw zone with their sizes."""
     return files.raw_file_catalog(spark, base)
@@ -204,6 +220,17 @@ def daily_alert_summary(spark: SparkSession, base: str) -> DataFrame:
     return alerts.daily_alert_summary(_raw_quotes(spark, base), _rules(spark, base))
 
 
+def breach_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """One row for each lasting breach of a rule."""
+    return slices.breach_episodes(_raw_quotes(spark, base), _rules(spark, base))
+
+
+def alert_outcomes(spark: SparkSession, base: str, hours: int = 24) -> DataFrame:
+    """Every loaded alert with the market price at its time and up to ``hours`` later."""
+    alerts_ = _alert_rows(spark, base, ["symbol", "alert_type", "current_price", "timestamp"])
+    return slices.alert_outcomes(alerts_, _quote_rows(spark, base, ["symbol", "timestamp", "close", "source"]), hours)
+
+
 def alert_rule_audit(spark: SparkSession, base: str) -> DataFrame:
     """Landed alerts checked against the current rules."""
     return alerts.alert_rule_audit(_raw_alerts(spark, base), _rules(spark, base))
@@ -353,6 +380,16 @@ def bar_history_build(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def trend_crossings(spark: SparkSession, base: str, short: int = 5, long: int = 20) -> DataFrame:
+    """Dates on which a symbol's short moving average crosses its long one."""
+    return trends.trend_crossings(series.bar_history(_responses(spark, base)), short, long)
+
+
+def market_risk_report(spark: SparkSession, base: str) -> DataFrame:
+    """Volatility, worst fall and market correlation per symbol, from a written bar history."""
+    return trends.market_risk(bar_history_build(spark, base))
+
+
 def warehouse_market_report(spark: SparkSession, base: str, as_of: dt.datetime = ALERTS_AS_OF) -> DataFrame:
     """Load both typed tables, put the three views over them and answer a report per symbol in SQL."""
     root = fresh_dir(spark, "warehouse")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline import schemas
-from tickline.functions import jsontext, times
+from tickline.functions import jsontext, numbers, times
 from tickline.operators import curated, dashboard, views
 from tickline.operators.alerts import alert_threshold, alert_type, rules_side
 from tickline.operators.envelope import decode_with_rejects
@@ -28,6 +28,7 @@ SUMMARY_SCHEMA = ("symbol STRING, trade_date DATE, day_open DOUBLE, day_high DOU
 METRICS_SCHEMA = ("symbol STRING, data_points BIGINT, start_price DOUBLE, current_price DOUBLE, "
                   "pct_change DOUBLE, direction STRING")
 COUNTS_SCHEMA = "data_type STRING, symbol STRING, records BIGINT"
+CANDLES_SCHEMA = ("symbol STRING, candle_start TIMESTAMP_NTZ, open DOUBLE, close DOUBLE, high DOUBLE, low DOUBLE, quotes BIGINT")
 ALERTS_SCHEMA = ("partition INT, offset BIGINT, symbol STRING, alert_type STRING, "
                  "current_price DOUBLE, threshold DOUBLE, timestamp TIMESTAMP_NTZ")
 
@@ -85,6 +86,20 @@ def price_alert_stream(records: DataFrame, rules: DataFrame) -> DataFrame:
     return distinct_records(alerts, ["partition", "offset"])
 
 
+def price_candles_stream(records: DataFrame) -> DataFrame:
+    """Open, close, high, low and number of quotes per symbol and full hour of the quotes' own times.
+
+    A late quote corrects its own hour. Ties in time go by partition, then offset. A null symbol is a group.
+    """
+    quotes = decode_with_rejects(records.where(F.col("topic") == schemas.QUOTES_TOPIC))[0]
+    priced = quotes.select("symbol", "close", F.struct(times.quote_time(F.col("timestamp")).alias("at"), "partition", "offset").alias("place")) \
+        .where(F.col("place.at").isNotNull() & numbers.is_number(F.col("close")))
+    hour = F.date_trunc("HOUR", F.col("place.at").cast("timestamp")).cast("timestamp_ntz")
+    return priced.groupBy("symbol", hour.alias("candle_start")).agg(
+        F.min_by("close", "place").alias("open"), F.max_by("close", "place").alias("close"),
+        F.max("close").alias("high"), F.min("close").alias("low"), F.count(F.lit(1)).alias("quotes"))
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alert rows as ``(topic, key, value)`` messages for the alert topic."""
     value = jsontext.encode("symbol", "alert_type", "current_price", "threshold",
