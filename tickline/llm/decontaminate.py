@@ -76,7 +76,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     """For every row of ``docs``: its words, those inside a window, and the items found.
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``item_ids`` (sorted as strings) and
-    ``contaminated``. A null text has no words; rows that repeat an id are judged by their texts.
+    ``contaminated``. A null text has no words; rows that repeat an id are judged by their texts. An item
+    without an id counts for ``n_hit`` and ``contaminated``, but can't be listed.
     """
     docs = docs.select("doc_id", "text")
     windows = save(item_windows(items, size), "windows")
@@ -87,7 +88,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
         .select("doc", F.explode("items").alias("item")).distinct() \
         .groupBy("doc").agg(F.sort_array(F.collect_list("item")).alias("item_ids"))
     counted = docs.select("doc_id", _doc().alias("doc"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(covered.join(found, "doc"), "doc", "left").select(
+    return counted.join(covered.join(found, "doc", "left"), "doc", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -97,5 +98,5 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
 def without_benchmark_text(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that contain no window of any item."""
     windows = save(item_windows(items, size), "windows")
-    found = save(window_hits(docs, windows).select(F.col("doc").alias("_doc")).distinct(), "found")
-    return docs.withColumn("_doc", _doc()).join(broadcast_if_small(found), "_doc", "left_anti").select(*docs.columns)
+    found = save(window_hits(docs, windows).select("doc").distinct(), "found")
+    return docs.select(F.struct("*").alias("kept"), _doc().alias("doc")).join(broadcast_if_small(found), "doc", "left_anti").select("kept.*")

@@ -3,8 +3,8 @@
 The most frequent tokens are symbols of their own; all others share a symbol with the tokens of
 the same ending. The model gives the probability of the symbols, and a token's count in the
 training texts gives its probability among those with its ending. Latent states are trained by
-Baum-Welch: executors sum the expected counts of their texts, and each round's sums make the next
-parameters. Scoring runs the scaled forward recursion over each whole text.
+Baum-Welch: executors sum the expected counts of their texts, part by part, and the newest sums of all parts
+make the next parameters. Scoring runs the scaled forward recursion over each whole text.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.common import prepare_workers, save
+from tickline.llm.common import frequent_from, prepare_workers, save
 
 STATES = 8
 #: Tokens with a symbol of their own (at most), and symbols for the endings of others.
 FREQUENT, ENDINGS = 60_000, 512
-#: Texts that the first rounds run on, those rounds, and rounds over all training texts.
-WARM_TEXTS, WARM_ROUNDS, ROUNDS = 1500, 25, 2
+#: Training texts are dealt into parts; each round renews the expected counts of one part, and a sweep those of all.
+PARTS, SWEEPS = 6, 2
 #: Longer texts are cut into runs of this many symbols for training (never for scoring).
 RUN = 128
 ADDED = 0.1  # to every token's count
@@ -185,7 +185,7 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     prepare_workers(spark)
     counts = save(token_counts(docs.filter(F.col(learn))), "token-counts")
     n_all, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.filter(F.length("token") > 0).orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+    frequent = counts.filter((F.length("token") > 0) & (F.col("n") >= frequent_from(counts, FREQUENT))).orderBy(F.desc("n"), "token").toPandas()
     ends = counts.filter(F.length("token") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     symbols = {bytes(t): i + 1 for i, t in enumerate(frequent["token"])}
     size = len(symbols) + 1 + ENDINGS
@@ -216,13 +216,12 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
         .mapInArrow(encode, "doc_id long, learn boolean, symbols binary, rare array<binary>")
     encoded = save(encoded.withColumn("row", F.monotonically_increasing_id()), "symbols")
 
-    training = encoded.filter("learn").select("symbols")
-    sample = [np.frombuffer(r[0], "<u2").astype(np.int64) for r in
-              encoded.filter("learn").orderBy(F.xxhash64("row")).select("symbols").limit(WARM_TEXTS).collect()]
-    for _ in range(WARM_ROUNDS if sample else 0):
-        model = model.updated(*model.expected(sample))
-    for _ in range(ROUNDS if sample else 0):
-        model = model.updated(*_expected_over(training, replace(model, symbols={})))
+    training = encoded.filter("learn")
+    counted: dict[int, tuple[np.ndarray, ...]] = {}
+    for i in range(SWEEPS * PARTS if n_all else 0):
+        part = training.filter(F.pmod(F.xxhash64("row"), F.lit(PARTS)) == i % PARTS).select("symbols")
+        counted[i % PARTS] = _expected_over(part, replace(model, symbols={}))
+        model = model.updated(*map(sum, zip(*counted.values())))
 
     shared = spark.sparkContext.broadcast(replace(model, symbols={}))
     base = float(np.log10(n_all + ADDED * (distinct + 1)))

@@ -133,14 +133,12 @@ def find(docs: DataFrame) -> DataFrame:
     Pattern matches come first, by kind and place, then disclosing terms by place. A null text has
     none. An existing column of that name is replaced.
     """
-    rows = docs.drop("personal")
-    keyed = rows.withColumn("_doc", F.struct("doc_id", F.xxhash64("text").alias("text"))) \
-        .withColumn("_base", pattern_spans(F.col("text")))
-    terms = disclosing_spans(keyed.select(F.col("_doc").alias("doc"), "text", F.col("_base").alias("spans")))
+    keyed = docs.drop("personal").select(F.struct("*").alias("kept"), F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"),
+                                         pattern_spans(F.col("text")).alias("base"))
+    terms = disclosing_spans(keyed.select("doc", "kept.text", F.col("base").alias("spans")))
     # Only documents with disclosing terms are on this side.
-    return keyed.join(broadcast_if_small(save(terms.withColumnRenamed("doc", "_doc"), "terms")), "_doc", "left") \
-        .withColumn("personal", F.concat("_base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))) \
-        .select(*rows.columns, "personal")
+    return keyed.join(broadcast_if_small(save(terms, "terms")), "doc", "left") \
+        .select("kept.*", F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>"))).alias("personal"))
 
 
 def as_text(spans: Column) -> Column:

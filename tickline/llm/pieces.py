@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding in batches.
 
-Each distinct word of a batch is segmented once. Words of equal length advance together: the
+Each distinct word of a batch is segmented once; where no piece goes across two characters, a word ends. Words of equal length advance together: the
 hashes of all their substrings probe the sorted keys of the vocabulary, and a Viterbi pass keeps,
 for each position of each word, the piece that ends the best path there.
 
@@ -48,6 +48,11 @@ def _place(h: np.ndarray) -> np.ndarray:
     return ((h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
 
 
+def _character(c: str) -> int:
+    """A character's UTF-8 bytes as a number."""
+    return int.from_bytes(c.encode(), "big")
+
+
 @dataclass
 class Vocabulary:
     """The pieces of a model as UTF-8 with plain spaces; ids index all lists."""
@@ -81,6 +86,10 @@ class Vocabulary:
         self.time = np.full(len(self.pieces), np.inf)  # the score at which the piece comes into being
         if self.kind == BPE:
             self._derive()
+        texts = [self.pieces[i].decode("utf-8", "ignore") for i in ids]
+        pairs = {a + b for t in texts for a, b in zip(t, t[1:])}
+        #: Neighbours inside any piece, so no piece goes across other ones.
+        self.neighbours = np.unique(np.array([_character(p[0]) << 32 | _character(p[1]) for p in pairs], np.uint64))
         self.seen_pairs = np.full(_SEEN, -1, np.int64)
         self.seen_fits = np.zeros(_SEEN, bool)
 
@@ -202,11 +211,30 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts; a null text has none."""
         texts = pc.replace_substring(texts.cast(pa.string()), MARK, " ")
-        cuts = cut(texts, lambda c, _: (c == SPACE) & (np.append(SPACE, c[:-1]) != SPACE), b" " * self.prefix)
+        cuts = cut(texts, self._begins, b" " * self.prefix)
         data, at = joined(self.recent.results(listed(cuts.distinct), self._words), cuts)
         return pa.ListArray.from_arrays(pa.array(np.array(at) // 4, pa.int32()),
                                         pa.array(np.frombuffer(data, "<i4"), pa.int32()))
 
+    def _begins(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Before each run of spaces, and between characters that no piece has side by side.
+
+        The second rule is only applied at characters of three or more bytes, as most scripts without spaces have.
+        """
+        begins = (codes == SPACE) & (np.append(SPACE, codes[:-1]) != SPACE)
+        if (codes >= 0xE0).any():
+            at = np.flatnonzero((codes & 0xC0) != 0x80)
+            lead, padded = codes[at], np.append(codes, np.zeros(3, np.uint8)).astype(np.uint64)
+            character = padded[at]
+            for k, first in ((1, 0xC0), (2, 0xE0), (3, 0xF0)):
+                character = np.where(lead >= first, character << np.uint64(8) | padded[at + k], character)
+            wide = np.flatnonzero((lead[1:] >= 0xE0) | (lead[:-1] >= 0xE0))
+            pairs = character[wide] << np.uint64(32) | character[wide + 1]
+            place = np.minimum(np.searchsorted(self.neighbours, pairs), max(len(self.neighbours) - 1, 0))
+            inside = self.neighbours[place] == pairs if len(self.neighbours) else np.zeros(len(pairs), bool)
+            begins[at[wide[~inside] + 1]] = True
+        return begins
+
     @cached_property
     def recent(self) -> Recent:
         return Recent()
