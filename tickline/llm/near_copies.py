@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from tickline.llm.common import cleared, prepare_workers, save
 from tickline.llm.components import components
+from tickline.plans.sizing import broadcast_if_small
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: With 24 bands of 4, a pair at the threshold shares no band once in 300,000 cases.
 BANDS, ROWS = 24, 4
 SALTS = 8
+#: Hashes of texts or buckets that are sent to every task rather than joined by a shuffle of all rows (at most).
+SMALL = 1_000_000
 #: Larger groups are compared block by block, so that no task holds more than two blocks.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 500_000
 _COLUMNS = 4096  # shingles that a comparison of many texts holds at once
@@ -161,7 +164,7 @@ def bucket_members(signed: DataFrame) -> DataFrame:
     shared = save(signed.select(F.explode("buckets").alias("bucket"), F.col("key.a").alias("a")).groupBy("bucket")
                   .agg(F.min("a").alias("low"), F.max("a").alias("high")).filter("low != high").select("bucket"), "shared")
     return save(signed.groupBy("key").agg(F.first("buckets").alias("buckets"), F.first("size").alias("size"))
-                .select("key", "size", F.explode("buckets").alias("bucket")).join(shared, "bucket", "left_semi")
+                .select("key", "size", F.explode("buckets").alias("bucket")).join(broadcast_if_small(shared, SMALL), "bucket", "left_semi")
                 .select("key", "size", "bucket"), "buckets")
 
 
@@ -310,7 +313,7 @@ def _classes(docs: DataFrame, counted: bool) -> DataFrame:
     banded = bucket_members(signed)
     pairs = hub_pairs(banded)
     used = save(banded.select("key").distinct(), "used")
-    texts = save(docs.select(_text_key().alias("key"), "text").join(used, "key", "left_semi")
+    texts = save(docs.select(_text_key().alias("key"), "text").join(broadcast_if_small(used, SMALL), "key", "left_semi")
                  .groupBy("key").agg(F.first("text").alias("text")), "texts")
     labels = components(save(verified(pairs, texts), "links"))
     members = joined_components(banded, texts, labels)
