@@ -77,10 +77,8 @@ class Aligner:
         if self.a.normalizer or not isinstance(self.a.pre_tokenizer, pre_tokenizers.ByteLevel):
             raise ValueError("tokenizer A must be byte-level and have no normalizer")
         self.a.encode_special_tokens = True  # their strings in a text are plain text
-        letters = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # bytes that a byte-level vocabulary writes as themselves
-        others = [b for b in range(256) if b not in set(letters)]
-        codes = {chr(b): b for b in letters} | {chr(0x100 + i): b for i, b in enumerate(others)}
-        self.bytes_a = {i: bytes(codes[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        # A byte-level vocabulary writes each byte as one character, so its tokens always give all bytes.
+        self.sizes_a = {i: len(token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         ids = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else
                         self.b.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
@@ -94,14 +92,13 @@ class Aligner:
     def align(self, words: list[bytes]) -> list[Aligned | None]:
         """The alignment of each word, which begins with a space; None where tokens do not give its bytes."""
         texts = [w.decode() for w in words]
-        out, size_b = [], len(self.bytes_b)
+        out, bytes_b, sizes, size_b = [], self.bytes_b, self.sizes_a, len(self.bytes_b)
         for word, a, b in zip(words, self.a.encode_batch(texts, add_special_tokens=False), self._pieces(texts)):
             a = a.ids
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if b"".join(parts_a) != word or b"".join(parts_b) != word:
+            if b"".join([bytes_b[i] for i in b]) != word:
                 out.append(None)
                 continue
-            sizes_a, sizes_b = list(map(len, parts_a)), list(map(len, parts_b))
+            sizes_a, sizes_b = [sizes[i] for i in a], [len(bytes_b[i]) for i in b]
             names_a, names_b = list(map(str, a)), list(map(str, b))
             text, pairs = [], array("q")
             for i, end_a, j, end_b in groups(sizes_a, sizes_b):
