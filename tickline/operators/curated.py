@@ -192,6 +192,16 @@ def register_tables(spark: SparkSession, root: str, database: str | None = None)
                 raise
 
 
+def load_registered(spark: SparkSession, database: str, table: str, rows: DataFrame) -> DataFrame:
+    """Load ``rows`` into a registered typed table, replacing the arrival days they cover; returns the table."""
+    name = f"{database}.{table}"
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    write_partitions(rows, location)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 STATUS_SCHEMA = "table_name STRING, day DATE, status STRING, rows_loaded BIGINT, rows_rejected BIGINT"
 
 

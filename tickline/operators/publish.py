@@ -81,6 +81,19 @@ def merge_feeds(live: DataFrame, history: DataFrame) -> DataFrame:
     return live.unionByName(history, allowMissingColumns=True)
 
 
+def as_records(messages: DataFrame) -> DataFrame:
+    """``(topic, key, value)`` rows in the broker's record layout, each at a position of its own.
+
+    The partition is the writing task and the offset the row's number in it, so no shuffle is
+    needed to number the records.
+    """
+    place = F.monotonically_increasing_id()
+    return messages.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
+        F.shiftright(place, 33).cast("int").alias("partition"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 def publish(messages: DataFrame, sink: str | None = None,
             kafka_options: dict[str, str] | None = None, mode: str = "append",
             lineage: tuple[str, ...] = ()) -> None:

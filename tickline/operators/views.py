@@ -68,6 +68,14 @@ def daily_summary(quotes: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(F.col("symbol").asc_nulls_first(), F.col("trade_date").desc()) if ordered else out
 
 
+def summary_with_alerts(quotes: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The daily summary with ``alerts``, the number of loaded alerts of the same symbol on that date."""
+    raised = (alerts.groupBy("symbol", F.to_date("timestamp").alias("trade_date"))
+              .agg(F.count(F.lit(1)).alias("alerts")))
+    return (daily_summary(quotes, ordered=False).join(raised, ["symbol", "trade_date"], "left")
+            .withColumn("alerts", F.coalesce("alerts", F.lit(0).cast("bigint"))))
+
+
 def recent_alerts(alerts: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Alerts at or after ``as_of - days``, newest first, with their threshold deviation.
 

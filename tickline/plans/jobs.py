@@ -14,6 +14,7 @@ data covers; the operators they call take any values.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -391,11 +392,16 @@ def market_risk_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_market_report(spark: SparkSession, base: str, as_of: dt.datetime = ALERTS_AS_OF) -> DataFrame:
-    """Load both typed tables, put the three views over them and answer a report per symbol in SQL."""
-    root = fresh_dir(spark, "warehouse")
+    """Load both typed tables, put the three views over them and answer a report per symbol in SQL.
+
+    Each raw zone has a database of its own, whose tables are created on the first run and found again later.
+    """
+    database = f"market_{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+    root = fresh_dir(spark, "warehouse")  # only used by a first run
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    curated.register_tables(spark, root, database)
     for table, rows in ((curated.QUOTE_TABLE, _quote_rows(spark, base)), (curated.ALERT_TABLE, _alert_rows(spark, base))):
-        curated.write_partitions(rows, curated.table_location(root, table))
-        curated.read_curated(spark, root, table).createOrReplaceTempView(table)
+        curated.load_registered(spark, database, table, rows).createOrReplaceTempView(table)
     views.register_views(spark, spark.table(curated.QUOTE_TABLE), spark.table(curated.ALERT_TABLE), as_of, ALERT_DAYS)
     return spark.sql(views.MARKET_REPORT)
 
