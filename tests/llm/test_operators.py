@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tickline.llm import (decontaminate, fingerprint, language, markov, near_copies, personal, pieces, token_files,
@@ -110,6 +111,58 @@ def test_fingerprints(spark, docs, none):
     assert fingerprint.edited_fingerprints(none).count() == 0
 
 
+def _anchors(text):
+    """The place and hash of each closed syncmer, found run by run."""
+    def of_words(words, seed=42):
+        for w in words:
+            seed = xxhash.xxh64_intdigest(w, seed)
+        return seed
+
+    words = [w.encode() for w in re.findall("[^\\s\u0e00-\U0010ffff]+|\\S", text)]
+    if len(words) < 6:
+        return [(0, of_words([text.encode()]) >> 36)] if text else []
+    out = []
+    for at in range(len(words) - 5):
+        inner = [of_words(words[i:i + 2]) for i in range(at, at + 5)]
+        signed = [h - (1 << 64) if h >> 63 else h for h in inner]
+        if min(signed) in (signed[0], signed[-1]):
+            out.append((at, of_words([h.to_bytes(8, "little") for h in inner[::2]]) >> 36))
+    return out
+
+
+def _likeness(a, b):
+    a, b = ({(before[1] if before else None, here[1], here[0] - (before[0] if before else 0)) for before, here in zip([None, *x], x)} for x in (a, b))
+    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
+
+
+def test_fingerprints_equal_a_search_run_by_run(spark):
+    """Texts made up from a few words, some without spaces."""
+    draw = np.random.default_rng(7)
+    texts = [" ".join(draw.choice(["oak", "elm", "ash", "fir", "yew", "box", "bay"], int(n))) for n in draw.integers(0, 60, 20)]
+    texts += ["".join(draw.choice(list("山川田中水火木"), 40)), "春夏秋冬", "", texts[3] + " " + texts[4], "one " * 9]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in fingerprint.edited_fingerprints(rows).collect():
+        text, after = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        for got, t in ((r.fingerprint, text), (r.edited_fingerprint, edited)):
+            at, found = 0, []
+            for i in range(0, len(got), 8):
+                at += int(got[i], 16)
+                found.append((at, int(got[i + 1:i + 8], 16)))
+            assert found == _anchors(t)
+        assert r.near_edited == pytest.approx(_likeness(_anchors(text), _anchors(edited)))
+        assert r.near_next == pytest.approx(_likeness(_anchors(text), _anchors(after)))
+
+
+def test_a_passage_has_the_same_anchors_wherever_it_stands(spark):
+    passages = ["".join(np.random.default_rng(3).choice(list("天地玄黃宇宙洪荒日月"), 300)), " ".join(f"word{i}" for i in range(300))]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([passages[0], "新" + passages[0], passages[1], "new " + passages[1]])], "doc_id long, text string")
+    near = {r.doc_id: r.near_next for r in fingerprint.edited_fingerprints(rows).collect()}
+    assert near[0] > 0.95 and near[2] > 0.95 and near[1] == near[3] == 0
+
+
 def test_archives_keep_payloads_and_push_filters_down(spark):
     page = "<p>" + "text " * 50
     pages = spark.createDataFrame([(1, "http://a/\nx", page), (2, None, page), (3, "http://b", None), (4, "http://c", "tiny"), (5, "http://c", "tiny"),

@@ -2,9 +2,9 @@
 
 Texts are read as sequences of words. Of all runs of ``K`` words, a closed syncmer is one whose
 smallest inner run of ``S`` words (by hash) lies at its start or end. Whether a run is chosen
-depends on nothing outside it, so a passage gives the same anchors wherever it stands, and those of
-two documents can be matched by place. The ``KEPT`` smallest anchors make a fingerprint of bounded
-size.
+depends on nothing outside it, so a passage gives the same anchors wherever it stands. A fingerprint
+holds all anchors of a text with their places. Anchors of two texts match by place: an anchor and
+the one before it must have the same hashes and the same distance in both.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tickline.llm.common import save
 
 K, S = 6, 2
-KEPT = 128
-#: Longer runs without white space are cut, so that they have anchors too.
-WORD = r"\S{1,16}"
+#: Characters from U+0E00 on are words of their own: most of their scripts put no spaces between words.
+WORD = r"[^\s\x{E00}-\x{10FFFF}]++|\S"
+#: An anchor is one number: its hash in the lower bits, its distance from the anchor before above
+#: them. Of ``K - S`` neighbouring runs at least one is chosen, so three bits hold any distance.
+HASH_BITS = 28
 
 
 def _named(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,12 +29,16 @@ def _named(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def anchors(text: Column) -> Column:
-    """``at`` (the word's number from 0) and ``hash`` (31 bits) of all closed syncmers of a text.
+def fingerprint(text: Column) -> Column:
+    """All anchors of a text in order; the first one's distance is its word's number from 0.
 
     A text of fewer than ``K`` words is one anchor, an empty one has none.
     """
     inner = K - S + 1
+    covering = sorted({*range(0, inner, S), inner - 1})
+
+    def short(hash64: Column) -> Column:
+        return F.shiftrightunsigned(hash64, 64 - HASH_BITS).cast("int")
 
     def hashes(words: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.size(words) - S), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(S))))
@@ -41,31 +47,32 @@ def anchors(text: Column) -> Column:
         def keep(i: Column) -> Column:
             return F.least(F.get(h, i), F.get(h, i + inner - 1)) <= F.least(*(F.get(h, i + k) for k in range(1, inner - 1)))
 
-        covering = sorted({*range(0, inner, S), inner - 1})
-        return F.transform(F.filter(F.sequence(F.lit(0), F.size(h) - inner), keep), lambda i: F.struct(
-            i.alias("at"), F.shiftrightunsigned(F.xxhash64(*(F.get(h, i + k) for k in covering)), 33).alias("hash")))
+        def anchor(places: Column) -> Column:
+            return F.transform(places, lambda at, n: F.shiftleft(at - F.coalesce(F.get(places, n - 1), F.lit(0)), HASH_BITS)
+                               .bitwiseOR(short(F.xxhash64(*(F.get(h, at + k) for k in covering)))))
+
+        return _named(F.filter(F.sequence(F.lit(0), F.size(h) - inner), keep), anchor)
 
-    whole = F.array(F.struct(F.lit(0).alias("at"), F.shiftrightunsigned(F.xxhash64(text), 33).alias("hash")))
     return _named(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda words: F.when(
-        F.size(words) >= K, _named(hashes(words), chosen)).when(F.length(text) > 0, whole)
-        .otherwise(F.array().cast("array<struct<at:int,hash:bigint>>")))
+        F.size(words) >= K, _named(hashes(words), chosen)).when(F.length(text) > 0, F.array(short(F.xxhash64(text))))
+        .otherwise(F.array().cast("array<int>")))
 
 
-def fingerprint(anchors: Column) -> Column:
-    """The smallest distinct hashes in ascending order."""
-    return F.slice(F.array_sort(F.array_distinct(anchors["hash"])), 1, KEPT)
+def matches(fingerprint: Column) -> Column:
+    """What another text must share for an anchor to match: its hash, the one before and their distance."""
+    return F.array_distinct(F.transform(fingerprint, lambda anchor, n: F.xxhash64(
+        F.get(fingerprint, n - 1).bitwiseAND((1 << HASH_BITS) - 1), anchor)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of common anchors (0 to 1); two empty fingerprints are alike."""
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    """The share of the anchors of both texts that match (0 to 1), from their ``matches``; empty texts are alike."""
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / total)
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Eight hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
+    """Eight hexadecimal digits for each anchor: one for its distance, seven for its hash."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda a: F.lpad(F.hex(a), 8, "0")), ""))
 
 
 def following(keys: DataFrame) -> DataFrame:
@@ -92,23 +99,22 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ordered by a hash of their texts; exact copies of a row share one place.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"), fingerprint(text).alias("own"))
     half = F.floor(F.length("text") / 2).cast("int")
     links = save(following(rows.select("doc", half.alias("half"))), "links")
     wanted = links.select(F.col("doc").alias("before"), F.col("next").alias("doc"), "half")
     # What a document gives to the one before it: its start and its fingerprint.
     given = rows.join(wanted, "doc").select(
-        F.col("before").alias("doc"), F.substring("text", F.lit(1), F.col("half")).alias("head"),
-        fingerprint(anchors(F.col("text"))).cast("array<int>").alias("other")).dropDuplicates(["doc"])
+        F.col("before").alias("doc"), F.substring("text", F.lit(1), F.col("half")).alias("head"), F.col("own").alias("other")).dropDuplicates(["doc"])
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.col("head"))
     both = rows.join(given, "doc").select(
-        F.col("doc.doc_id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),
-        fingerprint(anchors(F.col("text"))).cast("array<int>").alias("own"), "other")
-    both = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "other",
-                       fingerprint(anchors(F.col("edited"))).cast("array<int>").alias("changed"))
-    # Stored, so that the expressions below read each fingerprint instead of computing it again.
-    both = save(both, "fingerprints")
-    return both.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("other")).alias("near_next"))
+        F.col("doc.doc_id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "own", "other")
+    prints = F.struct("own", fingerprint(F.col("edited")).alias("changed"), "other")
+
+    def compared(p: Column) -> Column:
+        return _named(matches(p["own"]), lambda own: F.struct(
+            as_text(p["own"]).alias("fingerprint"), as_text(p["changed"]).alias("edited_fingerprint"),
+            likeness(own, matches(p["changed"])).alias("near_edited"), likeness(own, matches(p["other"])).alias("near_next")))
+
+    # Unpacked by a generator, which the optimizer does not split, so that each fingerprint is computed once.
+    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.transform(F.array(prints), compared)))
