@@ -224,14 +224,25 @@ def test_repeated_contact_lines_disclose_a_name(spark):
 
 
 def test_disclosing_words_are_removed_everywhere(spark):
-    """An invented person whose contact line is repeated word for word."""
+    """An invented person with two different contact lines."""
     line = "Contact the desk of our editor Brindel, who answers all letters within a few days, under b@example.org"
-    texts = [f"Page {i} of the paper.\n{line}\nThanks to BRINDEL for page {i}." for i in range(4)] + ["A letter by Brindel alone."] \
+    other = "Letters for Brindel go to b@example.org"
+    texts = [f"Page {i} of the paper.\n{line if i else other}\nThanks to BRINDEL for page {i}." for i in range(4)] + ["A letter by Brindel alone."] \
         + ["Contact the desk of our paper, who answers all letters within a few days under the editor"] * 40
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.clean for r in personal.find(rows).select("doc_id", personal.redact(F.col("text"), F.col("personal")).alias("clean")).collect()}
     assert got[4] == "A letter by <TERM> alone." and got[5] == texts[5]
-    assert not any("brindel" in t.lower() for t in got.values()) and "our editor <TERM>, who" in got[0] and "under <EMAIL>" in got[0]
+    assert not any("brindel" in t.lower() for t in got.values()) and "our editor <TERM>, who" in got[1] and "under <EMAIL>" in got[1]
+
+
+def test_one_repeated_paragraph_discloses_only_beside_its_value(spark):
+    """An invented person whose only contact line is repeated word for word."""
+    texts = ["Letters to Brindel under b@example.org please\nSigned BRINDEL"] * 4 + ["A letter by Brindel alone"] \
+        + ["Letters to the office under this roof please signed"] * 40
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.clean for r in personal.find(rows).select("doc_id", personal.redact(F.col("text"), F.col("personal")).alias("clean")).collect()}
+    assert got[0] == "Letters to <TERM> under <EMAIL> please\nSigned <TERM>"
+    assert [got[i] for i in range(4, 45)] == texts[4:]
 
 
 def test_token_files_hold_every_document_in_order(spark, docs, none):

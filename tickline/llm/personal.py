@@ -5,7 +5,9 @@ not enough if a word in the same paragraph, such as a name, occurs in the corpus
 with one of them. The information that a term carries about a protected value is measured from their
 co-occurrence: with ``ic = -log2 p(value)`` and ``pmi = log2(p(term, value) / (p(term) p(value)))``,
 the term discloses the share ``pmi / ic`` of the value. Terms at or above ``DISCLOSURE`` are
-removed wherever they stand, also in documents without the value.
+removed wherever they stand, also in documents without the value. If the two only ever met in copies of
+one paragraph, any rare word of it looks like a disclosing one; then the term is removed only in
+documents that hold the value.
 """
 
 from __future__ import annotations
@@ -95,9 +97,10 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Each ``term`` (lower case) that discloses a value in whose paragraphs it stands.
+    """Each ``term`` (lower case) with a ``value`` that it discloses and in whose paragraphs it stands.
 
-    ``docs`` has ``doc``, ``text`` and ``spans``. Copies count like other documents.
+    ``docs`` has ``doc``, ``text`` and ``spans``. Copies count like other documents. ``varied`` tells
+    whether the two met in different paragraphs.
     """
     # No value goes beyond a line.
     lines = docs.filter(F.size("spans") > 0).select("doc", F.explode(F.split("text", "\n")).alias("line"))
@@ -107,18 +110,29 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     often = save(near.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("value_docs"))
                  .filter((F.col("value_docs") >= LEAST) & (F.col("value_docs") < total)), "values")
     met = near.join(broadcast_if_small(often.select("value")), "value", "left_semi") \
-        .select("doc", "value", F.explode(_words(F.lower("line"))).alias("term")).distinct() \
-        .groupBy("term", "value").agg(F.count("*").alias("met_docs")).filter(F.col("met_docs") >= LEAST)
+        .select("doc", "value", F.xxhash64("line").alias("line"), F.explode(_words(F.lower("line"))).alias("term")) \
+        .groupBy("doc", "term", "value").agg(F.min("line").alias("least"), F.max("line").alias("most")) \
+        .groupBy("term", "value").agg(F.count("*").alias("met_docs"), (F.min("least") < F.max("most")).alias("varied")) \
+        .filter(F.col("met_docs") >= LEAST)
     used = docs.select(F.explode(_words(F.lower("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("docs"))
     share = F.log2(F.col("met_docs") * total / (F.col("docs") * F.col("value_docs"))) / F.log2(total / F.col("value_docs"))
-    return met.join(used, "term").join(often, "value").filter(share >= DISCLOSURE).select("term").distinct()
+    return met.join(used, "term").join(often, "value").filter(share >= DISCLOSURE).select("term", "value", "varied")
 
 
 def disclosing_spans(docs: DataFrame) -> DataFrame:
     """``doc`` and ``terms``: all places of disclosing terms outside the ``spans`` of ``docs``."""
-    terms = broadcast_if_small(save(disclosing_terms(docs), "telling"))
+    telling = save(disclosing_terms(docs), "telling")
+    everywhere = broadcast_if_small(telling.filter("varied").select("term").distinct())
+    # Terms of one repeated paragraph, for the documents that hold its value.
+    values = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    own = docs.filter(F.size("spans") > 0).select("doc", F.explode(values).alias("value")) \
+        .join(broadcast_if_small(telling.filter(~F.col("varied"))), "value").groupBy("doc").agg(F.collect_set("term").alias("own"))
+    own = broadcast_if_small(save(own, "own-terms"))
     held = docs.select("doc", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word")) \
-        .join(terms, "term", "left_semi").groupBy("doc").agg(F.array_join(F.collect_set("word"), "|").alias("words"))
+        .join(everywhere, "term", "left_semi").select("doc", "word") \
+        .unionByName(docs.join(own, "doc").select("doc", F.explode(F.filter(
+            _words(F.col("text")), lambda w: F.array_contains("own", F.lower(w)))).alias("word"))) \
+        .groupBy("doc").agg(F.array_join(F.collect_set("word"), "|").alias("words"))
     held = broadcast_if_small(save(held, "held"))
     found = located(F.col("text"), F.concat(F.lit(f"(?<!{_LETTER})(?:"), "words", F.lit(f")(?!{_LETTER})")), TERM)
     apart = F.filter(found, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
