@@ -99,17 +99,17 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ordered by a hash of their texts; exact copies of a row share one place.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"), fingerprint(text).alias("own"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("doc"), text.alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     links = save(following(rows.select("doc", half.alias("half"))), "links")
     wanted = links.select(F.col("doc").alias("before"), F.col("next").alias("doc"), "half")
     # What a document gives to the one before it: its start and its fingerprint.
     given = rows.join(wanted, "doc").select(
-        F.col("before").alias("doc"), F.substring("text", F.lit(1), F.col("half")).alias("head"), F.col("own").alias("other")).dropDuplicates(["doc"])
+        F.col("before").alias("doc"), F.substring("text", F.lit(1), F.col("half")).alias("head"), fingerprint(F.col("text")).alias("other")).dropDuplicates(["doc"])
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.col("head"))
     both = rows.join(given, "doc").select(
-        F.col("doc.doc_id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "own", "other")
-    prints = F.struct("own", fingerprint(F.col("edited")).alias("changed"), "other")
+        F.col("doc.doc_id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "text", "other")
+    prints = F.struct(fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed"), "other")
 
     def compared(p: Column) -> Column:
         return _named(matches(p["own"]), lambda own: F.struct(
