@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline import schemas
-from tickline.operators import (alerts, curated, dashboard, envelope, ingest, polls, publish,
+from tickline.operators import (alerts, curated, dashboard, envelope, history, ingest, polls, publish,
                                 quality, series, slices, trends, views)
 from tickline.session import fresh_dir
 from tickline.sources import broker, files, tables
@@ -293,6 +293,21 @@ def daily_summary(spark: SparkSession, base: str) -> DataFrame:
     return views.daily_summary(_quote_rows(spark, base, SUMMARY_INPUT))
 
 
+def daily_summary_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write the daily summary as it stood after each arrival day, and return all versions."""
+    path = fresh_dir(spark, "summary_history")
+    history.summary_versions(_quote_rows(spark, base, [*SUMMARY_INPUT, "year", "month", "day"])).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def closing_price_book(spark: SparkSession, base: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """One closing price per symbol and calendar day; by default over the arrival days of the raw zone."""
+    arrival = F.make_date("year", "month", "day")
+    first, last = _raw_quotes(spark, base).agg(F.min(arrival), F.max(arrival)).first()
+    quotes = _quote_rows(spark, base, ["symbol", "timestamp", "close", "source"], dedupe=False)
+    return history.closing_prices(quotes, start or first, end or last)
+
+
 def recent_alerts(spark: SparkSession, base: str, as_of: dt.datetime = ALERTS_AS_OF,
                   days: int = ALERT_DAYS) -> DataFrame:
     """Loaded alerts of the last days before ``as_of``."""
