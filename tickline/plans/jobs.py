@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline import schemas
-from tickline.operators import (alerts, curated, dashboard, envelope, history, ingest, polls, publish,
+from tickline.operators import (alerts, correlation, curated, dashboard, envelope, history, ingest, polls, publish,
                                 quality, series, slices, trends, views)
 from tickline.session import fresh_dir
 from tickline.sources import broker, files, tables
@@ -131,6 +131,11 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return ingest.late_arrivals(_raw_quotes(spark, base))
 
 
+def consumer_lag_history(spark: SparkSession, base: str) -> DataFrame:
+    """Arrived, landed and waiting records per broker partition and hour."""
+    return ingest.consumer_lag_history(_raw_quotes(spark, base), _raw_alerts(spark, base))
+
+
 def daily_symbol_count_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival day: exact records and estimated distinct symbols."""
     return ingest.daily_symbol_count_estimate(_raw_quotes(spark, base))
@@ -406,6 +411,11 @@ def market_risk_report(spark: SparkSession, base: str) -> DataFrame:
     return trends.market_risk(bar_history_build(spark, base))
 
 
+def correlated_symbols(spark: SparkSession, base: str, k: int = 5, min_days: int = 20) -> DataFrame:
+    """Each symbol's closest partners by daily returns, from a written bar history."""
+    return correlation.correlated_symbols(bar_history_build(spark, base), k, min_days)
+
+
 def warehouse_market_report(spark: SparkSession, base: str, as_of: dt.datetime = ALERTS_AS_OF) -> DataFrame:
     """Load both typed tables, put the three views over them and answer a report per symbol in SQL.
 
