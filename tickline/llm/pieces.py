@@ -18,6 +18,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tickline.llm.segments import SPACE, Recent, cut, joined, listed
 MARK = "▁"  # the library's sign for a space
 UNIGRAM, BPE = 1, 2
 _PRIME = 0x100000001B3
+_RECENT = 50_000  # words whose ids a worker keeps, and as many before them
 _SEEN = 1 << 20  # places of the table of compatible neighbours, and of the filter before the keys
 
 
@@ -53,6 +55,16 @@ def _character(c: str) -> int:
     return int.from_bytes(c.encode(), "big")
 
 
+def _characters(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The characters that begin at some places of a text, as ``_character`` gives them."""
+    lead = codes[at]
+    out = lead.astype(np.uint64)
+    for k, first in ((1, 0xC0), (2, 0xE0), (3, 0xF0)):
+        more = np.flatnonzero(lead >= first)
+        out[more] = out[more] << np.uint64(8) | codes[at[more] + k]
+    return out
+
+
 @dataclass
 class Vocabulary:
     """The pieces of a model as UTF-8 with plain spaces; ids index all lists."""
@@ -224,20 +236,28 @@ class Vocabulary:
         begins = (codes == SPACE) & (np.append(SPACE, codes[:-1]) != SPACE)
         if (codes >= 0xE0).any():
             at = np.flatnonzero((codes & 0xC0) != 0x80)
-            lead, padded = codes[at], np.append(codes, np.zeros(3, np.uint8)).astype(np.uint64)
-            character = padded[at]
-            for k, first in ((1, 0xC0), (2, 0xE0), (3, 0xF0)):
-                character = np.where(lead >= first, character << np.uint64(8) | padded[at + k], character)
-            wide = np.flatnonzero((lead[1:] >= 0xE0) | (lead[:-1] >= 0xE0))
-            pairs = character[wide] << np.uint64(32) | character[wide + 1]
+            high = codes[at] >= 0xE0
+            wide = np.flatnonzero(high[1:] | high[:-1])
+            pairs = _characters(codes, at[wide]) << np.uint64(32) | _characters(codes, at[wide + 1])
             place = np.minimum(np.searchsorted(self.neighbours, pairs), max(len(self.neighbours) - 1, 0))
             inside = self.neighbours[place] == pairs if len(self.neighbours) else np.zeros(len(pairs), bool)
             begins[at[wide[~inside] + 1]] = True
         return begins
 
+    def shared(self, context: SparkContext) -> Broadcast:
+        """One broadcast for all uses in an application, so that a worker holds one copy."""
+        application, sent = getattr(self, "_sent", (None, None))
+        if application != context.applicationId:
+            sent = context.broadcast(self)
+            self._sent = context.applicationId, sent
+        return sent
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("_sent", "recent")}
+
     @cached_property
     def recent(self) -> Recent:
-        return Recent()
+        return Recent(_RECENT)
 
     def _words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as 32-bit integers."""
@@ -297,7 +317,7 @@ def load(path: str) -> Vocabulary:
 def _per_batch(df: DataFrame, source: str, target: str, kind: str, vocabulary: Vocabulary, method: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = vocabulary.shared(spark.sparkContext)
 
     @F.arrow_udf(kind)
     def convert(values: pa.Array) -> pa.Array:

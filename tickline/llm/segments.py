@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ def chosen_of_texts(chosen: np.ndarray, segments: Segments) -> pa.ListArray:
 
 
 class Recent:
-    """Results for the segments seen lately: the last ``size`` new ones and as many before them."""
+    """Results for segments seen lately: up to ``size`` new ones and as many before them, however many a batch has."""
 
     def __init__(self, size: int = 250_000, longest: int = 64):
         self.size, self.longest = size, longest
@@ -91,7 +92,8 @@ class Recent:
             out[i] = x
         if len(self.new) >= self.size:
             self.new, self.old = {}, self.new
-        self.new.update([(s, x) for s, x in zip(names, found) if len(s) <= self.longest])
+        short = ((s, x) for s, x in zip(names, found) if len(s) <= self.longest)
+        self.new.update(islice(short, self.size - len(self.new)))
         return out
 
 
@@ -100,8 +102,14 @@ def listed(segments: pa.BinaryArray) -> list[bytes]:
     return segments.to_numpy(zero_copy_only=False).tolist()
 
 
-def joined(results: list[bytes], segments: Segments) -> tuple[memoryview, list[int]]:
-    """The results of all segments one after the other, and where those of each text begin."""
-    data = pa.array(results, pa.large_binary()).take(segments.which)
+def expanded(values: pa.LargeBinaryArray, segments: Segments) -> tuple[memoryview, np.ndarray]:
+    """The values of all segments one after the other, and where those of each text begin."""
+    data = values.take(segments.which)
     _, offsets, content = data.buffers()
-    return memoryview(content or b""), np.frombuffer(offsets, "<i8", len(data) + 1)[segments.cuts].tolist()
+    return memoryview(content or b""), np.frombuffer(offsets, "<i8", len(data) + 1)[segments.cuts]
+
+
+def joined(results: list[bytes], segments: Segments) -> tuple[memoryview, list[int]]:
+    """Like ``expanded``, for a list of results."""
+    data, at = expanded(pa.array(results, pa.large_binary()), segments)
+    return data, at.tolist()

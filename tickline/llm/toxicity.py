@@ -25,6 +25,8 @@ SAMPLE = 3000
 #: Features kept, the least number of toxic documents that have one, and how much more frequent
 #: it must be in toxic than in clean documents.
 FEATURES, LEAST, LIFT = 2000, 4, 4.0
+#: Words whose features a worker keeps.
+KEPT = 50_000
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 SPANS = "array<struct<start:int,end:int,score:double>>"
@@ -42,10 +44,10 @@ class _Features(dict):
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: str) -> list[str]:
-        if len(self) > 200_000:
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) >= KEPT:
             self.clear()
-        self[word] = [f for f in word_features(word) if f in self.weights]
+        self[word] = tuple([f for f in word_features(word) if f in self.weights])
         return self[word]
 
 
