@@ -2,17 +2,15 @@
 
 Tokens of both cover the same bytes. Wherever a token of each ends at the same byte, a group ends: the sorted
 common ends cut both lists of ids into groups of tokens that stand for the same bytes. Within a group, tokens that
-share a byte are linked. Words between spaces are aligned once each; how often two ids are linked is counted over
-the whole corpus.
+share a byte are linked, so that each end of a token closes one link. The distinct words of a batch are aligned
+together; how often two ids are linked is counted over the whole corpus.
 """
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,96 +20,98 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.common import frequent_from, prepare_workers, save
-from tickline.llm.segments import Recent, after_visible, cut, joined, listed, text_sums
+from tickline.llm.segments import Recent, after_visible, cut, expanded, listed, text_sums
+from tickline.llm.token_files import SegmentEncoder
 
 #: Id pairs whose counts every task holds (at most).
 SHARED = 1_000_000
-_LINKS = 2_000_000  # links that a task holds before it sums them up
+_LINKS = 500_000  # links that a task holds before it sums them up
+_RECENT = 50_000  # runs of letters, digits or punctuation whose ids a worker keeps, and as many before them
 MARK = "▁"  # a piece's sign for a space
 
 
-def groups(sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Where each group of tokens for the same bytes begins and ends in both lists of tokens, given by their bytes."""
-    ends_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    i = j = 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        yield i, (i := ends_a[end]), j, (j := ends_b[end])
+def _lists(data: np.ndarray | memoryview, at: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes between each two places ``at``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype("<i8")), pa.py_buffer(data)])
 
 
-def links(sizes_a: list[int], sizes_b: list[int]) -> Iterator[tuple[int, int]]:
-    """The places of all tokens of one group that share a byte."""
-    i = j = 0
-    end_a, end_b = sizes_a[0], sizes_b[0]
-    while True:
-        yield i, j
-        if end_a == end_b:  # only at the end of the group
-            return
-        if end_a < end_b:
-            i += 1
-            end_a += sizes_a[i]
-        else:
-            j += 1
-            end_b += sizes_b[j]
+def _sums(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each place, and of all."""
+    return np.concatenate((np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)))
 
 
 class Aligned(NamedTuple):
-    """One word: tokens of both kinds, groups, its groups as text, and its links as 64-bit integers."""
+    """Words: the numbers of their tokens of both kinds and of their groups, whether tokens do not give their bytes (such
+    words have no tokens), their groups as text, each with a semicolon, and their links as 64-bit integers."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: bytes
-    links: bytes
+    numbers: np.ndarray
+    changed: np.ndarray
+    groups: pa.LargeBinaryArray
+    links: pa.LargeBinaryArray
 
 
 class Aligner:
     """Aligns words by a ``tokenizers`` file of the byte-level kind (A) and a ``sentencepiece`` model (B)."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        if self.a.normalizer or not isinstance(self.a.pre_tokenizer, pre_tokenizers.ByteLevel):
+        self.a, self.b = SegmentEncoder(path_a), SentencePieceProcessor(model_file=path_b)
+        if not self.a.in_segments:
             raise ValueError("tokenizer A must be byte-level and have no normalizer")
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
+        self.a.read_special_as_text()
+        self.a.recent = Recent(_RECENT)
         # A byte-level vocabulary writes each byte as one character, so its tokens always give all bytes.
-        self.sizes_a = {i: len(token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes_a[list(vocabulary.values())] = [len(token) for token in vocabulary]
         ids = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else
                         self.b.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
+        self.texts_b = pa.array(self.bytes_b, pa.large_binary())
         self.mark = self.b.piece_to_id(MARK)
-        self.recent = Recent(100_000)
-
-    def _pieces(self, words: list[str]) -> list[list[int]]:
-        """The library puts a space before each text, but gives an empty text no ids."""
-        return [ids or [self.mark] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-
-    def align(self, words: list[bytes]) -> list[Aligned | None]:
-        """The alignment of each word, which begins with a space; None where tokens do not give its bytes."""
-        texts = [w.decode() for w in words]
-        out, bytes_b, sizes, size_b = [], self.bytes_b, self.sizes_a, len(self.bytes_b)
-        for word, a, b in zip(words, self.a.encode_batch(texts, add_special_tokens=False), self._pieces(texts)):
-            a = a.ids
-            if b"".join([bytes_b[i] for i in b]) != word:
-                out.append(None)
-                continue
-            sizes_a, sizes_b = [sizes[i] for i in a], [len(bytes_b[i]) for i in b]
-            names_a, names_b = list(map(str, a)), list(map(str, b))
-            text, pairs = [], array("q")
-            for i, end_a, j, end_b in groups(sizes_a, sizes_b):
-                text.append(f"{','.join(names_a[i:end_a])}|{','.join(names_b[j:end_b])};")
-                if end_a - i == end_b - j == 1:
-                    pairs.append(a[i] * size_b + b[j])
-                else:
-                    pairs.extend([a[i + k] * size_b + b[j + m] for k, m in links(sizes_a[i:end_a], sizes_b[j:end_b])])
-            out.append(Aligned(len(a), len(b), len(text), "".join(text).encode(), pairs.tobytes()))
-        return out
-
-
-_NONE = Aligned(0, 0, 0, b"", b"")
+        self.most = max(len(self.sizes_a), len(ids))
+        self.names = pa.array([b"%d%c" % (i, end) for end in b",|;" for i in range(self.most)], pa.large_binary())
+
+    def _tokens_a(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the number of each word's."""
+        found = self.a.encode(words)
+        ids = np.frombuffer(b"".join(found), self.a.dtype).astype(np.int64)
+        return ids, np.fromiter(map(len, found), np.int64, len(found)) // self.a.dtype.itemsize
+
+    def _tokens_b(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The same. The library puts a space before each text, but gives an empty text no ids."""
+        found = [ids or [self.mark] for ids in self.b.encode([w[1:].decode() for w in listed(words)], num_threads=1)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes
+
+    def align(self, words: pa.BinaryArray) -> Aligned:
+        """The alignment of words that begin with a space."""
+        (a, n_a), (b, n_b) = self._tokens_a(words), self._tokens_b(words)
+        given = self.texts_b.take(pa.array(b))
+        ends = np.frombuffer(given.buffers()[1], "<i8", len(b) + 1)
+        same = pc.equal(_lists(given.buffers()[2] or b"", ends[_sums(n_b)]), words.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+        a, b, sizes_b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)], np.diff(ends)[np.repeat(same, n_b)]
+        n_a, n_b = n_a * same, n_b * same
+        # All words stand one after the other; at each byte, a token of either kind may end.
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(sizes_b)
+        size = int(ends_b[-1]) + 1 if len(b) else 1
+        in_a, in_b = np.zeros(size, bool), np.zeros(size, bool)
+        in_a[ends_a], in_b[ends_b] = True, True
+        ends = np.flatnonzero(in_a | in_b)
+        in_a, in_b = in_a[ends], in_b[ends]
+        both = in_a & in_b
+        token_a, token_b, group = _sums(in_a)[:-1], _sums(in_b)[:-1], _sums(both)
+        links = a[token_a] * len(self.bytes_b) + b[token_b]
+        # Each group's A tokens are named before its B tokens.
+        before_a, before_b = np.append(0, token_a[both] + 1), np.append(0, token_b[both] + 1)
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + before_b[group[:-1][in_a]]] = a + self.most * both[in_a]
+        names[np.arange(len(b)) + before_a[group[:-1][in_b] + 1]] = b + 2 * self.most * both[in_b]
+        text = self.names.take(pa.array(names))
+        text_at = np.frombuffer(text.buffers()[1], "<i8", len(names) + 1)[_sums(n_a + n_b)]
+        at = np.searchsorted(ends, np.append(0, ends_b)[_sums(n_b)], "right")
+        return Aligned(np.stack((n_a, n_b, np.diff(group[at])), 1), ~same, _lists(text.buffers()[2] or b"", text_at), _lists(links, 8 * at))
 
 
 @lru_cache(maxsize=2)
@@ -139,18 +139,17 @@ def align(docs: DataFrame, path_a: str, path_b: str, keep: tuple[str, ...] = ("d
         aligner = _aligner(path_a, path_b)
         for batch in batches:
             segments = cut(batch.column(1), after_visible, b" ")
-            found = aligner.recent.results(listed(segments.distinct), aligner.align)
-            changed = text_sums(np.array([x is None for x in found], np.int64), segments) > 0
+            words = aligner.align(segments.distinct)
+            changed = text_sums(words.changed.astype(np.int64), segments) > 0
             if changed.any():
                 segments = cut(pc.if_else(pa.array(changed), pa.scalar(None, batch.column(1).type), batch.column(1)), after_visible, b" ")
-                found = aligner.recent.results(listed(segments.distinct), aligner.align)
-            n = np.array([x[:3] for x in found], np.int64).reshape(-1, 3)
-            groups, at = joined([x.groups for x in found], segments)
-            pairs, ends = joined([x.links for x in found], segments)
+                words = aligner.align(segments.distinct)
+            groups, at = expanded(words.groups, segments)
+            pairs, ends = expanded(words.links, segments)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(text_sums(n[:, k], segments)) for k in range(3)),
-                 pa.array([str(groups[i:max(i, j - 1)], "ascii") for i, j in zip(at[:-1], at[1:])], pa.string()),
-                 pa.ListArray.from_arrays(pa.array(np.array(ends) // 8, pa.int32()), pa.array(np.frombuffer(pairs, "<i8")))],
+                [batch.column(0), *(pa.array(text_sums(words.numbers[:, k], segments)) for k in range(3)),
+                 pa.array([str(groups[i:max(i, j - 1)], "ascii") for i, j in zip(at[:-1].tolist(), at[1:].tolist())], pa.string()),
+                 pa.ListArray.from_arrays(pa.array(ends // 8, pa.int32()), pa.array(np.frombuffer(pairs, "<i8")))],
                 ["kept", "n_a", "n_b", "n_groups", "groups", "links"])
 
     kept = F.struct(*keep).alias("kept")

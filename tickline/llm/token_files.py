@@ -91,9 +91,18 @@ class SegmentEncoder:
         self.in_segments = self.tokenizer.normalizer is None and isinstance(
             self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
         self.letters = _byte_letters() if self.in_segments else {}
-        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.added = self._added()
         self.recent = Recent()
 
+    def _added(self, special: bool = True) -> str:
+        """A pattern of the added tokens, with special ones or without."""
+        return "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if special or not t.special)
+
+    def read_special_as_text(self) -> None:
+        """From now on the strings of special tokens are plain text."""
+        self.tokenizer.encode_special_tokens = True
+        self.added = self._added(special=False)
+
     def _tokenize(self, piece: str) -> bytes:
         return array(self.code, [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
