@@ -43,8 +43,13 @@ def _shingles(array: Column, size: int) -> Column:
         at, lambda i: F.xxhash64(F.lit(size), *(F.get(array, i + k) for k in range(size)))))
 
 
-def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every occurrence of a window: ``doc``, ``start`` (a word's number from 0), ``size``, ``window_id``."""
+def split(docs: DataFrame) -> DataFrame:
+    """Each document (``doc``) with its words (``w``)."""
+    return docs.select(_doc().alias("doc"), words(F.col("text")).alias("w"))
+
+
+def window_hits(text: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every occurrence of a window in ``split`` documents: ``doc``, ``start`` (a word's number from 0), ``size``, ``window_id``."""
     sizes = [r[0] for r in windows.select(F.least(F.size("win"), F.lit(SHINGLE)).alias("n")).distinct().collect()]
     if not sizes:
         sizes = [SHINGLE]
@@ -53,7 +58,6 @@ def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
              for n in sizes]
     shingles = broadcast_if_small(save(reduce(DataFrame.unionByName, parts), "shingles"))
     wanted = broadcast_if_small(shingles.select("key").distinct())
-    text = docs.select(_doc().alias("doc"), words(F.col("text")).alias("w"))
     matches = save(reduce(DataFrame.unionByName, [
         text.select("doc", F.posexplode(_shingles(F.col("w"), n)).alias("at", "key")).join(wanted, "key", "left_semi")
         for n in sizes]), "matches")
@@ -79,16 +83,16 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     ``contaminated``. A null text has no words; rows that repeat an id are judged by their texts. An item
     without an id counts for ``n_hit`` and ``contaminated``, but can't be listed.
     """
-    docs = docs.select("doc_id", "text")
     windows = save(item_windows(items, size), "windows")
-    hits = save(window_hits(docs, windows), "hits")
+    # Splitting costs more than all else here, so the words are kept for the search, and their numbers for the result.
+    text = save(split(docs).withColumn("n_words", F.size("w").cast("long")), "words")
+    hits = save(window_hits(text, windows), "hits")
     covered = hits.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("at")) \
         .distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
     found = hits.select("doc", "window_id").distinct().join(broadcast_if_small(windows.select("window_id", "items")), "window_id") \
         .select("doc", F.explode("items").alias("item")).distinct() \
         .groupBy("doc").agg(F.sort_array(F.collect_list("item")).alias("item_ids"))
-    counted = docs.select("doc_id", _doc().alias("doc"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(covered.join(found, "doc", "left"), "doc", "left").select(
+    return text.select("doc.doc_id", "doc", "n_words").join(covered.join(found, "doc", "left"), "doc", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -98,5 +102,5 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
 def without_benchmark_text(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that contain no window of any item."""
     windows = save(item_windows(items, size), "windows")
-    found = save(window_hits(docs, windows).select("doc").distinct(), "found")
+    found = save(window_hits(split(docs), windows).select("doc").distinct(), "found")
     return docs.select(F.struct("*").alias("kept"), _doc().alias("doc")).join(broadcast_if_small(found), "doc", "left_anti").select("kept.*")
