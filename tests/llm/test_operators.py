@@ -294,6 +294,24 @@ def test_different_texts_with_one_id_are_kept(spark):
     assert len(kept) == 4
 
 
+def test_texts_stay_in_place_where_near_copies_are_dropped(spark, monkeypatch):
+    """Made-up texts: three near copies, one row twice, and one without an id."""
+    words = [f"word{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(3)] + [(5, "one text"), (5, "one text"), (6, "another text"), (None, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_copies.keep_one_of_each(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        monkeypatch.setattr(near_copies, "SMALL", 0)
+        for result in (kept, near_copies.keep_one_of_each(docs)):
+            assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in result.collect()) == [(-1, "another text"), (0, rows[0][1]), (5, "one text"), (6, "another text")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_near_copies_are_found_among_texts_of_one_template(spark, monkeypatch):
     """Made-up forms: all share two thirds of their words, and some pairs nearly all."""
     form = [f"form{i}" for i in range(160)]

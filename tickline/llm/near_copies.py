@@ -341,11 +341,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
         found = save(_classes(docs, counted=False).filter("doc_id is not null").groupBy("doc_id", "key", "component", "class_id").count(), "classes")
         # Several texts of a class can share its smallest id.
         shared = found.filter("doc_id = class_id").groupBy("doc_id", "component").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1")
-        others = found.join(shared, ["doc_id", "component"]).filter(F.col("key") != F.col("first"))
-        names = ["doc_id", F.col("key").alias("_text_key")]
-        dropped = save(found.filter("doc_id != class_id").select(*names).union(others.select(*names)), "dropped", keep=True)
-        repeated = save(found.filter("count > 1").select(*names), "repeated", keep=True)
+        marked = save(found.join(shared.select("doc_id", "component", "first"), ["doc_id", "component"], "left")
+                      .select("doc_id", F.col("key").alias("_text_key"), "count",
+                              (F.col("doc_id") != F.col("class_id")) | F.coalesce(F.col("key") != F.col("first"), F.lit(False)))
+                      .toDF("doc_id", "_text_key", "count", "dropped").filter("dropped or count > 1"), "marked", keep=True)
+    # Few rows are marked, so ids go to the texts where they can; otherwise all texts are shuffled once.
     on = ["doc_id", "_text_key"]
-    kept = docs.withColumn("_text_key", _text_key()).join(dropped, on, "left_anti")
-    once = kept.join(repeated, on, "left_anti")
-    return once.unionByName(kept.join(repeated, on, "left_semi").dropDuplicates(on)).select(*docs.columns)
+    keyed = docs.withColumn("_text_key", _text_key())
+    once = keyed.join(broadcast_if_small(marked.select(*on), SMALL), on, "left_anti")
+    repeated = keyed.join(broadcast_if_small(marked.filter("not dropped").select(*on), SMALL), on, "left_semi").dropDuplicates(on)
+    return once.unionByName(repeated).select(*docs.columns)
