@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import tempfile
 import zlib
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm import (decontaminate, fingerprint, language, markov, near_copies, personal, pieces, token_files,
                           toxicity, warc)
+from tickline.llm.segments import cut
 
 SCHEMA = "doc_id long, text string, lang string, score double, _doc string"
 LONG = " ".join(f"w{i}" for i in range(12_000))
@@ -47,6 +49,26 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, docs, none):
     assert pieces.encode(none, vocabulary).count() == 0
 
 
+def test_short_words_are_merged_as_long_ones_are(monkeypatch):
+    """Made-up words of common syllables, with signs and characters that no piece has."""
+    import sentencepiece
+    path = _tokenizer("piece_bpe_32k.model")
+    vocabulary, library = pieces.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    random.seed(3)
+    parts = ["tion", "elle", "ou", "é", "ê", "aux", "ing", "th", "er", "aaa", "S", "ß", "1", "00", "'s", ".", ",\n", "\t", "  ", " ", "ǂ", "𓀀", "的"]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 25))) for _ in range(2000)]
+    expected = library.encode(texts)
+    for short in (pieces._SHORT, 0, 1 << 10):
+        monkeypatch.setattr(pieces, "_SHORT", short)
+        assert pieces.load(path).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_word_is_segmented_once_whatever_signs_follow_it():
+    vocabulary = pieces.load(_tokenizer("piece_bpe_32k.model"))
+    words = cut(pa.array(["end end, end.\nend"]), vocabulary._begins, b" ").distinct.to_pylist()
+    assert words.count(b" end") == 1 and not [w for w in words if w.startswith(b" end") and w != b" end"]
+
+
 def test_unigram_pieces_have_the_best_score():
     """A small vocabulary against all ways to cut a word."""
     names = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"ca"]

@@ -1,12 +1,13 @@
 """SentencePiece encoding and decoding in batches.
 
 Each distinct word of a batch is segmented once; where no piece goes across two characters, a word ends. Words of equal length advance together: the
-hashes of all their substrings probe the sorted keys of the vocabulary, and a Viterbi pass keeps,
+hashes of all their substrings probe the table of the vocabulary, and a Viterbi pass keeps,
 for each position of each word, the piece that ends the best path there.
 
 In a unigram model the best path has the largest sum of scores. A model of merges (BPE) has one
 right path, on which every two neighbours would also stay two pieces if they stood alone; all
-other steps are ruled out. Both give the ids of the ``sentencepiece`` library.
+other steps are ruled out. Shorter words are merged step by step instead, which takes less time for
+them but grows with the square of their length. All give the ids of the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ MARK = "▁"  # the library's sign for a space
 UNIGRAM, BPE = 1, 2
 _PRIME = 0x100000001B3
 _RECENT = 50_000  # words whose ids a worker keeps, and as many before them
-_SEEN = 1 << 20  # places of the table of compatible neighbours, and of the filter before the keys
+_SEEN = 1 << 20  # places of the tables of pieces and of compatible neighbours
+_SHORT = 48  # bytes of a word up to which its pieces are merged step by step
 
 
 def _powers(n: int) -> np.ndarray:
@@ -88,9 +90,10 @@ class Vocabulary:
             h = (codes * self.powers[len(codes) - 1::-1][:len(codes)]).sum(dtype=np.uint64)
             self.hashes[i] = h
         order = ids[np.argsort(self.hashes[ids], kind="stable")]
+        self.table = np.full(_SEEN, -1, np.int32)
+        self.table[_place(self.hashes[order])] = order
+        order = order[self.table[_place(self.hashes[order])] != order]  # pieces whose place another one has
         self.keys, self.key_ids = self.hashes[order], order
-        self.filter = np.zeros(_SEEN, bool)
-        self.filter[_place(self.keys)] = True
         self.lengths = np.unique(self.sizes[ids])
         self.free = ~self.usable  # pieces that never merge
         self.left = np.full(len(self.pieces), -1)
@@ -102,6 +105,11 @@ class Vocabulary:
         pairs = {a + b for t in texts for a, b in zip(t, t[1:])}
         #: Neighbours inside any piece, so no piece goes across other ones.
         self.neighbours = np.unique(np.array([_character(p[0]) << 32 | _character(p[1]) for p in pairs], np.uint64))
+        #: By the last byte of a character and the first of the next one: whether any piece may have them side by side.
+        self.across = np.zeros((256, 256), bool)
+        for a, b in {(a.encode()[-1], b.encode()[0]) for a, b in pairs}:
+            self.across[a, b] = True
+        self.across[:, 0x80:0xC0] = True  # within a character
         self.seen_pairs = np.full(_SEEN, -1, np.int64)
         self.seen_fits = np.zeros(_SEEN, bool)
 
@@ -125,10 +133,16 @@ class Vocabulary:
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The id of the piece with each hash, else -1."""
         out = np.full(len(hashes), -1)
-        maybe = np.flatnonzero(self.filter[_place(hashes)])
-        at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
-        good = self.keys[at] == hashes[maybe]
-        out[maybe[good]] = self.key_ids[at[good]]
+        there = self.table[_place(hashes)]
+        maybe = np.flatnonzero(there >= 0)
+        there = there[maybe]
+        good = self.hashes[there] == hashes[maybe]
+        out[maybe[good]] = there[good]
+        if len(self.keys):
+            maybe = maybe[~good]
+            at = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
+            good = self.keys[at] == hashes[maybe]
+            out[maybe[good]] = self.key_ids[at[good]]
         return out
 
     def fits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -168,8 +182,10 @@ class Vocabulary:
         return good
 
     def segment(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids (in the last rows of a column for each word) and their number, for equally long words."""
+        """The ids of equally long words one after the other, and their number for each word."""
         n, size = words.shape
+        if self.kind == BPE and size <= _SHORT:
+            return self._merge(words)
         hashes = np.zeros((size + 1, n), np.uint64)
         for i in range(size):
             hashes[i + 1] = hashes[i] * np.uint64(_PRIME) + _codes(words[:, i])
@@ -218,7 +234,55 @@ class Vocabulary:
             ids[size - count[rows], rows] = piece
             end[rows] -= np.where(self.free[piece], 1, self.sizes[piece])
             rows = rows[end[rows] > 0]
-        return ids, count
+        return ids.T[ids.T >= 0], count
+
+    def _joint(self, hashes: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The score of the piece that the parts at a and b make together."""
+        piece = self.find(hashes[a] * self.powers[np.minimum(sizes[b], len(self.powers) - 1)] + hashes[b])
+        return np.where((piece >= 0) & (sizes[a] + sizes[b] <= self.lengths[-1]), self.scores[piece], -np.inf)
+
+    def _merge(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``segment``: in each step every word joins the two neighbours with the best score, the first of equals."""
+        n, size = words.shape
+        codes = np.ascontiguousarray(words).ravel()
+        # A part is known by the place of its first byte.
+        whole = (codes & 0xC0) != 0x80
+        first = np.flatnonzero(whole)
+        sizes, before = np.zeros(n * size, np.int64), np.zeros(n * size, np.int64)
+        sizes[first] = np.diff(first, append=n * size)
+        before[first[1:]] = first[:-1]
+        hashes = _codes(codes)
+        for k in (1, 2, 3):
+            more = first[sizes[first] > k]
+            hashes[more] = hashes[more] * np.uint64(_PRIME) + _BYTES[codes[more + k]]
+        scores = np.full((n, size), -np.inf)
+        flat = scores.reshape(-1)
+        inner = first[first % size > 0]
+        flat[before[inner]] = self._joint(hashes, sizes, before[inner], inner)
+        rows = np.arange(n)
+        while len(rows):
+            at = scores[rows].argmax(1)
+            a = rows * size + at
+            on = flat[a] > -np.inf
+            rows, at, a = rows[on], at[on], a[on]
+            b = a + sizes[a]
+            hashes[a] = hashes[a] * self.powers[sizes[b]] + hashes[b]
+            sizes[a] += sizes[b]
+            whole[b] = False
+            flat[a] = flat[b] = -np.inf
+            last, later = at + sizes[a] == size, at > 0
+            after = (a + sizes[a])[~last]
+            before[after] = a[~last]
+            left, right = np.concatenate((a[~last], before[a[later]])), np.concatenate((after, a[later]))
+            flat[left] = self._joint(hashes, sizes, left, right)
+        parts = np.flatnonzero(whole)
+        ids = np.full(n * size, -1)
+        ids[parts] = self.find(hashes[parts])
+        lone = parts[ids[parts] < 0]  # characters that are no piece
+        for k in range(4 if len(lone) else 0):
+            some = lone[sizes[lone] > k] + k
+            ids[some] = self.byte_ids[codes[some]]
+        return ids[ids >= 0], (ids >= 0).reshape(n, size).sum(1)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts; a null text has none."""
@@ -231,9 +295,11 @@ class Vocabulary:
     def _begins(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Before each run of spaces, and between characters that no piece has side by side.
 
-        The second rule is only applied at characters of three or more bytes, as most scripts without spaces have.
+        The second rule looks at whole characters only where one has three or more bytes, as in most scripts without
+        spaces. Elsewhere the bytes that touch tell enough.
         """
         begins = (codes == SPACE) & (np.append(SPACE, codes[:-1]) != SPACE)
+        begins[1:] |= ~self.across.ravel()[codes[:-1].astype(np.uint16) << 8 | codes[1:]]
         if (codes >= 0xE0).any():
             at = np.flatnonzero((codes & 0xC0) != 0x80)
             high = codes[at] >= 0xE0
@@ -268,9 +334,9 @@ class Vocabulary:
             for few in np.array_split(same, max(1, len(same) * int(size) // 200_000)):
                 data = np.frombuffer(b"".join([words[i] for i in few]), np.uint8).reshape(len(few), size)
                 ids, count = self.segment(data)
-                ids = ids.T.astype("<i4").tobytes()
-                for k, (i, n) in enumerate(zip(few.tolist(), count.tolist())):
-                    out[i] = ids[4 * (size * (k + 1) - n):4 * size * (k + 1)]
+                ids, ends = ids.astype("<i4").tobytes(), 4 * np.cumsum(count)
+                for i, start, end in zip(few.tolist(), (ends - 4 * count).tolist(), ends.tolist()):
+                    out[i] = ids[start:end]
         return out
 
     @cached_property
