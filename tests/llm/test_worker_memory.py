@@ -1,8 +1,11 @@
 """What the workers of the text operators hold on to. All texts are made up for these tests."""
 
 import os
+import tracemalloc
 
-from tickline.llm import pieces, toxicity
+import pyarrow as pa
+
+from tickline.llm import alignment, pieces, toxicity
 from tickline.llm.segments import Recent
 
 
@@ -26,3 +29,19 @@ def test_encoding_and_decoding_share_one_vocabulary(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert pieces.decode(pieces.encode(docs, vocabulary), vocabulary).first().decoded == "one two"
     assert vocabulary.shared(spark.sparkContext) is vocabulary.shared(spark.sparkContext)
+
+
+def test_aligning_a_full_batch_takes_little_memory(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    work = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, function, schema: work.append(function) or spark.createDataFrame([], schema))
+    alignment.align(docs, *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    texts = [" ".join(f"w{i * 7919 % 1_000_003}" for i in range(start, start + 300)) for start in range(0, 300_000, 300)]
+    batch = pa.RecordBatch.from_arrays([pa.array([{"doc_id": i} for i in range(len(texts))]), pa.array(texts)], ["kept", "text"])
+    assert sum(len(rows) for rows in work[0](iter([batch.slice(0, 10)]))) == 10
+    tracemalloc.start()
+    try:
+        assert sum(len(rows) for rows in work[0](iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 130 << 20
+    finally:
+        tracemalloc.stop()

@@ -2,8 +2,8 @@
 
 Tokens of both cover the same bytes. Wherever a token of each ends at the same byte, a group ends: the sorted
 common ends cut both lists of ids into groups of tokens that stand for the same bytes. Within a group, tokens that
-share a byte are linked, so that each end of a token closes one link. The distinct words of a batch are aligned
-together; how often two ids are linked is counted over the whole corpus.
+share a byte are linked, so that each end of a token closes one link. The distinct words of a few hundred
+texts are aligned together; how often two ids are linked is counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.common import frequent_from, prepare_workers, save
-from tickline.llm.segments import Recent, after_visible, cut, expanded, listed, text_sums
+from tickline.llm.segments import Recent, after_visible, cut, expanded, listed, portions, text_sums
 from tickline.llm.token_files import SegmentEncoder
 
 #: Id pairs whose counts every task holds (at most).
 SHARED = 1_000_000
 _LINKS = 500_000  # links that a task holds before it sums them up
 _RECENT = 50_000  # runs of letters, digits or punctuation whose ids a worker keeps, and as many before them
+_PORTION = 1 << 19  # bytes of text aligned together; each takes about a hundred bytes of memory meanwhile
 MARK = "▁"  # a piece's sign for a space
 
 
@@ -137,7 +138,7 @@ def align(docs: DataFrame, path_a: str, path_b: str, keep: tuple[str, ...] = ("d
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
-        for batch in batches:
+        for batch in chain.from_iterable(portions(b, _PORTION) for b in batches):
             segments = cut(batch.column(1), after_visible, b" ")
             words = aligner.align(segments.distinct)
             changed = text_sums(words.changed.astype(np.int64), segments) > 0

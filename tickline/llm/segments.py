@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = 0x20
 # The last byte of white space beyond ASCII in UTF-8, and the bytes that may stand before it.
@@ -49,6 +50,13 @@ def cut(texts: pa.Array, begins: Callable[[np.ndarray, np.ndarray], np.ndarray],
     return Segments(encoded.dictionary, encoded.indices, np.searchsorted(first, at))
 
 
+def portions(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of up to ``size`` bytes of text (the second column), besides each slice's first row."""
+    number = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    bounds = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(batch)]
+    return (batch.slice(i, j - i) for i, j in zip(bounds, bounds[1:]))
+
+
 def after_visible(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Before each space that follows something visible, where no usual tokenizer has a token that goes across."""
     begins = codes == SPACE
