@@ -3,9 +3,10 @@
 import os
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
-from tickline.llm import alignment, pieces, toxicity
+from tickline.llm import alignment, near_copies, pieces, toxicity
 from tickline.llm.segments import Recent
 
 
@@ -45,3 +46,26 @@ def test_aligning_a_full_batch_takes_little_memory(spark, monkeypatch):
         assert tracemalloc.get_traced_memory()[1] < 130 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_comparing_a_large_group_takes_little_memory():
+    template = " ".join(f"w{i * 7919 % 1_000_003}" for i in range(480))
+    texts = pa.array([f"{template} {i}" for i in range(2000)])
+    tracemalloc.start()
+    try:
+        links = near_copies.alike(texts)
+        assert links.sum() == 2000 * 1999
+        # Its texts are in three classes so far, and the links join each two of them.
+        names = np.array([[3, -1], [-5, 2], [3, 4]])[np.arange(2000) % 3]
+        assert near_copies.linked_names(names, links).tolist() == [[[-5, 2], [-5, 2], [3, -1]], [[3, -1], [3, 4], [3, 4]]]
+        assert tracemalloc.get_traced_memory()[1] < 130 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_names_are_joined_by_links_between_their_bearers_only():
+    links = np.zeros((5, 5), bool)
+    links[[0, 1, 1, 3], [1, 0, 3, 1]] = True  # 0-1 and 1-3
+    names = np.array([[7, 0], [7, 0], [8, 0], [9, 0], [9, 0]])
+    assert near_copies.linked_names(names, links).tolist() == [[[7, 0]], [[9, 0]]]
+    assert near_copies.linked_names(names, np.zeros((5, 5), bool)).shape == (2, 0, 2)

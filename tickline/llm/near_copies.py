@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickline.llm.common import cleared, prepare_workers, save
 from tickline.llm.components import components
+from tickline.llm.segments import portions
 from tickline.plans.sizing import broadcast_if_small
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -32,7 +34,8 @@ SALTS = 8
 SMALL = 1_000_000
 #: Larger groups are compared block by block, so that no task holds more than two blocks.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 500_000
-_COLUMNS = 4096  # shingles that a comparison of many texts holds at once
+_COLUMNS = 1024  # shingles that a comparison of many texts holds at once
+_PORTION = 1 << 19  # bytes of text whose shingles are made at once
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(5).integers(1, 1 << 63, 256).astype(np.uint64)
 _CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
@@ -65,7 +68,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before[at[:-1][at[:-1] < len(codes)]] = False
     after[at[1:][at[1:] > 0] - 1] = False
     first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after)
-    up, down = _powers(1 << max(22, len(codes).bit_length()))
+    up, down = _powers(1 << max(20, len(codes).bit_length()))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[codes] * up[:len(codes)])))
     return mix((sums[last + 1] - sums[first]) * down[first]), np.diff(np.searchsorted(first, at))
 
@@ -128,25 +131,45 @@ def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
 
 def alike(texts: pa.Array) -> np.ndarray:
     """Whether each text is at least ``SIMILARITY`` alike to each other one (a square matrix)."""
-    owner, shingle, count = bags(texts)
-    item = np.repeat(np.arange(len(count)), count)
-    nth = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
-    owner = owner[item]
-    # With every occurrence as an element of its own, bags are sets.
-    _, element, seen = np.unique(mix(shingle[item] + mix(nth.astype(np.uint64))), return_inverse=True, return_counts=True)
-    column = (np.cumsum(seen > 1) - 1)[element]
-    used = np.flatnonzero(seen[element] > 1)
-    used = used[np.argsort(column[used], kind="stable")]
-    column, row = column[used], owner[used]
-    common = np.zeros((len(texts), len(texts)), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        a, b = np.searchsorted(column, (first, first + _COLUMNS))
-        held = np.zeros((len(texts), int(column[b - 1]) - first + 1), np.float32)
-        held[row[a:b], column[a:b] - first] = 1
+    n, owners, elements = 0, [], []
+    for part in portions(pa.RecordBatch.from_arrays([texts], ["text"]), _PORTION, 0):
+        owner, shingle, count = bags(part.column(0))
+        item = np.repeat(np.arange(len(count)), count)
+        nth = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        owners.append((owner[item] + n).astype(np.int32))
+        # With every occurrence as an element of its own, bags are sets.
+        elements.append(mix(shingle[item] + mix(nth.astype(np.uint64))))
+        n += len(part)
+    owner, element = np.concatenate(owners), np.concatenate(elements)
+    order = np.argsort(element)
+    element = element[order]
+    seen = np.diff(np.flatnonzero(np.append(True, element[1:] != element[:-1])), append=len(element))
+    row = owner[order[np.repeat(seen > 1, seen)]]
+    seen = seen[seen > 1]
+    ends = np.append(0, np.cumsum(seen))
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, len(seen), _COLUMNS):
+        some = seen[first:first + _COLUMNS]
+        held = np.zeros((n, len(some)), np.float32)
+        held[row[ends[first]:ends[first + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
         common += held @ held.T
-    total = np.bincount(owner, minlength=len(texts))
+    total = np.bincount(owner, minlength=n)
     np.fill_diagonal(common, 0)
-    return common / np.maximum(total[:, None] + total - common, 1) >= SIMILARITY
+    out = np.zeros((n, n), bool)
+    for i in range(0, n, 128):  # a whole matrix of quotients would take eight times the memory of the result
+        some = common[i:i + 128]
+        out[i:i + 128] = some / np.maximum(total[i:i + 128, None] + total - some, 1) >= SIMILARITY
+    return out
+
+
+def linked_names(names: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The pairs of different ``names`` (rows of numbers) that any of the ``links`` between their bearers joins, each once."""
+    distinct, which = np.unique(names, axis=0, return_inverse=True)
+    order = np.argsort(which.ravel(), kind="stable")
+    starts = np.searchsorted(which.ravel()[order], np.arange(len(distinct)))
+    met = np.logical_or.reduceat(links[order], starts, axis=0)
+    met = np.logical_or.reduceat(met[:, order], starts, axis=1)
+    return distinct[np.stack(np.nonzero(np.triu(met, 1)))]
 
 
 def _text_key():
@@ -183,11 +206,11 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = similarities(batch.column(2), batch.column(3)) >= SIMILARITY
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close))
+        for batch in chain.from_iterable(portions(b, _PORTION) for b in batches):
+            close = similarities(batch.column(1), batch.column(3)) >= SIMILARITY
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2)], ["a", "b"]).filter(pa.array(close))
 
-    return compared.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {_KEY}, b {_KEY}")
+    return compared.select("a", "text_a", "b", "text_b").mapInArrow(verify, f"a {_KEY}, b {_KEY}")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -247,11 +270,8 @@ def joined_components(banded: DataFrame, texts: DataFrame, labels: DataFrame) ->
         .select(F.struct(F.col("bucket").alias("a"), F.lit(0).cast("long").alias("b")).alias("group"), "key", "size", "component")
 
     def across(group: pa.Table, links: np.ndarray) -> pa.RecordBatch:
-        names, which = np.unique(np.array([(c["a"], c["b"]) for c in group["component"].to_pylist()]), axis=0, return_inverse=True)
-        a, b = np.nonzero(links)
-        met = np.unique(np.stack((which.ravel()[a], which.ravel()[b]), 1), axis=0)
-        met = met[met[:, 0] < met[:, 1]]
-        return pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([names[k, 0], names[k, 1]], ["a", "b"]) for k in met.T], ["a", "b"])
+        met = linked_names(np.array([(c["a"], c["b"]) for c in group["component"].to_pylist()]), links)
+        return pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([side[:, 0], side[:, 1]], ["a", "b"]) for side in met], ["a", "b"])
 
     more = components(save(compare_all(save(members, "mixed"), texts, across, f"a {_KEY}, b {_KEY}"), "more-links"))
     return known.select("key", "size", "component").distinct() \
@@ -295,8 +315,8 @@ def _classes(docs: DataFrame, counted: bool) -> DataFrame:
     prepare_workers(spark)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, shingle, count = bags(batch.column(2))
+        for batch in chain.from_iterable(portions(b, _PORTION) for b in batches):
+            owner, shingle, count = bags(batch.column(1))
             points = signatures(owner, shingle, count, batch.num_rows).view(np.uint64).reshape(-1, BANDS, ROWS)
             keys = np.zeros(points.shape[:2], np.uint64)
             for r in range(ROWS):
@@ -306,9 +326,9 @@ def _classes(docs: DataFrame, counted: bool) -> DataFrame:
             full = size > 0
             buckets = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(full * BANDS)), pa.int32()),
                                                pa.array(keys[full].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], buckets, pa.array(size)], ["doc_id", "key", "buckets", "size"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), buckets, pa.array(size)], ["doc_id", "key", "buckets", "size"])
 
-    signed = save(docs.select(F.col("doc_id").cast("long"), _text_key().alias("key"), "text").mapInArrow(
+    signed = save(docs.select(F.col("doc_id").cast("long"), "text", _text_key().alias("key")).mapInArrow(
         sign, "doc_id long, key struct<a:long,b:long>, buckets array<long>, size long"), "signatures", keep=True)
     banded = bucket_members(signed)
     pairs = hub_pairs(banded)

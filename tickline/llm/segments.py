@@ -50,9 +50,9 @@ def cut(texts: pa.Array, begins: Callable[[np.ndarray, np.ndarray], np.ndarray],
     return Segments(encoded.dictionary, encoded.indices, np.searchsorted(first, at))
 
 
-def portions(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of up to ``size`` bytes of text (the second column), besides each slice's first row."""
-    number = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+def portions(batch: pa.RecordBatch, size: int, text: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of up to ``size`` bytes of text (the column at ``text``), besides each slice's first row."""
+    number = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
     bounds = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(batch)]
     return (batch.slice(i, j - i) for i, j in zip(bounds, bounds[1:]))
 
